@@ -9,6 +9,7 @@ from ridefold.functions.numeric import (
     exact_sum,
     money,
     pct,
+    ratio2,
     round2,
 )
 from ridefold.functions.text import (
@@ -36,6 +37,7 @@ __all__ = [
     "parse_flag",
     "parse_iso_timestamp",
     "pct",
+    "ratio2",
     "round2",
     "standardize_city",
     "trip_date",

@@ -50,7 +50,15 @@ def pct(num: Column | str, den: Column | str, scale: int = 0) -> Column:
     ``decimal(20, scale)`` keeps the quotient exact to at least 14 places, so
     the final half-up rounding is not thrown off by an earlier one.
     """
+    return ratio2(num, den, scale, factor=100)
+
+
+def ratio2(num: Column | str, den: Column | str, scale: int = 0, factor: int = 1) -> Column:
+    """``round(num / den * factor, 2)`` half up in decimals; NULL when ``den``
+    is NULL or 0. See ``pct`` for ``scale``."""
     t = f"decimal(20,{scale})"
     n = _col(num).cast(t)
     d = _col(den).cast(t)
-    return F.round(F.try_divide(n * F.lit(100), d), 2).cast("double")
+    if factor != 1:
+        n = n * F.lit(factor)
+    return F.round(F.try_divide(n, d), 2).cast("double")

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridefold.plans import gold, reports, silver
+from ridefold.functions import batch_day
+from ridefold.plans import analytics, approx, feed, gold, reports, silver
 from ridefold.session import pin_utc
 from ridefold.sources.raw import read_drivers, read_riders, read_trip_versions
 
@@ -89,3 +90,126 @@ peak_hour_payment_report = _report(reports.peak_hour_payment)
 def dod_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed revenue per day with the change from the previous reported day."""
     return reports.dod_revenue(reports.daily_revenue(trips_enriched(spark, data_dir)))
+
+
+# --- analytics over the wide table -------------------------------------
+
+def _wide_job(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(trips_enriched(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+payment_revenue_share = _wide_job(analytics.payment_revenue_share)
+city_top_payment_method = _wide_job(analytics.city_top_payment_method)
+rider_payment_loyalty = _wide_job(analytics.rider_payment_loyalty)
+peak_hour_by_payment = _wide_job(analytics.peak_hour_by_payment)
+city_pair_flows = _wide_job(analytics.city_pair_flows)
+trip_duration_stats = _wide_job(analytics.trip_duration_stats)
+driver_daily_activity = _wide_job(analytics.driver_daily_activity)
+rider_activity_summary = _wide_job(analytics.rider_activity_summary)
+hourly_city_demand = _wide_job(analytics.hourly_city_demand)
+weekly_revenue = _wide_job(analytics.weekly_revenue)
+rolling_7day_revenue = _wide_job(analytics.rolling_7day_revenue)
+cancellation_by_city_hour = _wide_job(analytics.cancellation_by_city_hour)
+fare_per_km_by_city = _wide_job(analytics.fare_per_km_by_city)
+top_drivers_by_city = _wide_job(analytics.top_drivers_by_city)
+daily_kpi_summary = _wide_job(analytics.daily_kpi_summary)
+weekly_rider_retention = _wide_job(analytics.weekly_rider_retention)
+driver_utilization_by_hour = _wide_job(analytics.driver_utilization_by_hour)
+cancellation_by_driver_rating = _wide_job(analytics.cancellation_by_driver_rating)
+approx_distinct_riders_daily = _wide_job(approx.approx_distinct_riders_daily)
+approx_distinct_drivers_by_city = _wide_job(approx.approx_distinct_drivers_by_city)
+approx_fare_percentiles_by_city = _wide_job(approx.approx_fare_percentiles_by_city)
+approx_heavy_riders = _wide_job(approx.approx_heavy_riders)
+
+
+# --- change-log and dimension audits -----------------------------------
+
+def version_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip: versions delivered, files, batch-day span, fare changes."""
+    return feed.version_history_stats(read_trip_versions(spark, data_dir))
+
+
+def trip_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status-to-status moves between consecutive versions of each trip."""
+    return feed.trip_status_transitions(_standardized(spark, data_dir))
+
+
+def stale_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions that arrived after a newer version had been delivered."""
+    return feed.stale_replays(_standardized(spark, data_dir))
+
+
+def fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose current fare differs from the first delivered fare."""
+    return feed.fare_corrections(_standardized(spark, data_dir))
+
+
+def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality profile per delivered daily file."""
+    pin_utc(spark)
+    return feed.feed_quality_by_file(read_trip_versions(spark, data_dir))
+
+
+def trip_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined trip versions with the reason each fails."""
+    pin_utc(spark)
+    return feed.trip_feed_validation(read_trip_versions(spark, data_dir))
+
+
+def late_arrival_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions and trips per (trip date, arrival batch day)."""
+    return feed.late_arrival_matrix(_standardized(spark, data_dir))
+
+
+def city_alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw city spellings, their standardized form and frequency."""
+    return feed.city_alias_audit(read_trip_versions(spark, data_dir))
+
+
+AS_OF_DAY = 14
+
+
+def trips_as_of_batch(spark: SparkSession, data_dir: str, day: int = AS_OF_DAY) -> DataFrame:
+    """Current state of every trip as it stood after batch day ``day``."""
+    return feed.trips_as_of_batch(_standardized(spark, data_dir), day)
+
+
+def trip_changes_in_batch(spark: SparkSession, data_dir: str, day: int = AS_OF_DAY + 1) -> DataFrame:
+    """Inserts and updates that batch day ``day`` made to current state."""
+    return feed.trip_changes_in_batch(_standardized(spark, data_dir), day)
+
+
+def trips_upsert_unconditional(spark: SparkSession, data_dir: str, split_day: int = AS_OF_DAY) -> DataFrame:
+    """Merge batches after ``split_day`` into the state at ``split_day`` with
+    update-all semantics (the incoming latest version always wins)."""
+    std = _standardized(spark, data_dir)
+    day = batch_day("File_Name")
+    target = silver.trips_latest(std.where(day <= split_day))
+    return silver.trips_merge_unconditional(target, std.where(day > split_day))
+
+
+def dimension_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rider and driver keys delivered more than once in the raw snapshots."""
+    pin_utc(spark)
+    return (feed.dimension_duplicates(read_riders(spark, data_dir), "rider", "Rider_ID")
+            .unionByName(feed.dimension_duplicates(read_drivers(spark, data_dir), "driver", "Driver_ID")))
+
+
+def unknown_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of current trips missing from the clean dimensions."""
+    return feed.unknown_dimension_keys(trips_clean(spark, data_dir), riders_clean(spark, data_dir),
+                                       drivers_clean(spark, data_dir))
+
+
+def riders_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean riders with no current trip."""
+    return feed.riders_without_trips(riders_clean(spark, data_dir), trips_clean(spark, data_dir))
+
+
+def idle_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean drivers with no completed current trip."""
+    return feed.idle_drivers(drivers_clean(spark, data_dir), trips_clean(spark, data_dir))
