@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridefold.functions import batch_day
-from ridefold.plans import analytics, approx, feed, gold, reports, silver
-from ridefold.session import pin_utc
+from ridefold.plans import analytics, approx, feed, gold, layers, reports, silver
+from ridefold.session import new_run_dir, pin_utc
+from ridefold.sources.lakehouse import Lakehouse
 from ridefold.sources.raw import read_drivers, read_riders, read_trip_versions
 
 
@@ -213,3 +214,40 @@ def riders_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean drivers with no completed current trip."""
     return feed.idle_drivers(drivers_clean(spark, data_dir), trips_clean(spark, data_dir))
+
+
+# --- persisted layers ----------------------------------------------------
+
+def _new_lake(spark: SparkSession, name: str) -> Lakehouse:
+    return Lakehouse(spark, new_run_dir(spark, name))
+
+
+def silver_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver job with the raw tables standing in for bronze: rebuild both
+    clean dimensions, create the trips table if missing and upsert every trip
+    version into it; returns the three silver table sizes."""
+    pin_utc(spark)
+    lake = _new_lake(spark, "silver")
+    return layers.silver_refresh(lake, read_riders(spark, data_dir), read_drivers(spark, data_dir),
+                                 read_trip_versions(spark, data_dir), source="raw")
+
+
+def gold_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold job over freshly built silver tables: the wide table once, then
+    all eighteen reports from it; returns the nineteen gold table sizes."""
+    pin_utc(spark)
+    lake = _new_lake(spark, "gold")
+    layers.silver_refresh(lake, read_riders(spark, data_dir), read_drivers(spark, data_dir),
+                          read_trip_versions(spark, data_dir), source="raw")
+    return layers.gold_refresh(lake)
+
+
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the eighteen reports as headed CSV folders under a fresh export
+    folder; returns the manifest of report names and row counts.
+
+    The wide table is checkpointed first (written to the shared checkpoint
+    folder, lineage cut) so the eighteen reports do not each recompute it.
+    """
+    wide = trips_enriched(spark, data_dir).checkpoint(eager=True)
+    return layers.export_reports(spark, reports.all_reports(wide), new_run_dir(spark, "export"))

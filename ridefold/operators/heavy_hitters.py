@@ -55,11 +55,12 @@ def misra_gries(df: DataFrame, key: str, k: int = 1000) -> tuple[DataFrame, int]
         if acc is None:
             acc = pd.Series(dtype="int64")
         acc = _reduce(acc, k)
-        frame = pd.DataFrame({"key": acc.index, "count": acc.values.astype("int64"),
-                              "rows": 0})
+        if len(acc):
+            yield pd.DataFrame({"key": acc.index, "count": acc.values.astype("int64"),
+                                "rows": pd.Series(0, index=range(len(acc)), dtype="int64")})
         # One marker row carries the partition's row count.
-        marker = pd.DataFrame({"key": [None], "count": [0], "rows": [rows]})
-        yield pd.concat([frame, marker], ignore_index=True).astype({"count": "int64", "rows": "int64"})
+        yield pd.DataFrame({"key": pd.Series([None], dtype="object"),
+                            "count": pd.Series([0], dtype="int64"), "rows": pd.Series([rows], dtype="int64")})
 
     parts = df.select(key).mapInPandas(summarize, out_schema)
     merged = parts.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))

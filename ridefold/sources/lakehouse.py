@@ -1,0 +1,248 @@
+"""A layered table store on plain Parquet folders with a commit log.
+
+Without a transactional table format, two things need care: a job must never
+overwrite a folder it is reading from, and a job that dies half way must not
+leave a table half written. Both are solved the same way:
+
+* every write goes to a fresh, versioned folder
+  (``<root>/<layer>/<table>/v<seq>``) and never touches earlier versions;
+* only after the write has completed is one row appended to the commit log
+  (``<root>/_commits``), which names the folder, its row count and what it was
+  built from. Readers resolve a table through the log, so an unfinished write
+  is simply invisible and a rerun writes a new version.
+
+Tables come in three shapes: *snapshot* (each commit replaces the table),
+*append* (each commit adds a segment, e.g. one per loaded daily file) and
+*partitioned* (each commit replaces individual partitions, e.g. trip dates;
+a tombstone removes one). The log also answers "which files are loaded",
+"which build of silver did this report use" and "how many rows are in each
+partition" without scanning data. There is one writer per store.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LAYERS = ("bronze", "silver", "gold")
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("table", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+@dataclass(frozen=True)
+class Commit:
+    seq: int
+    layer: str
+    table: str
+    kind: str  # snapshot | append | partition | tombstone
+    part: str | None
+    path: str | None
+    rows: int
+    source: str | None
+    run_id: str
+    committed_at: dt.datetime
+
+
+class Lakehouse:
+    """Bronze/silver/gold tables under one root folder on shared storage."""
+
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.run_id = run_id or uuid.uuid4().hex[:12]
+        self._log: list[Commit] = self._load_log()
+
+    # -- commit log -------------------------------------------------------
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _load_log(self) -> list[Commit]:
+        try:
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path).collect()
+        except Exception as exc:  # no log yet: a new, empty store
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.seq)
+
+    def commits(self) -> DataFrame:
+        """The commit log as a DataFrame (small: one row per commit)."""
+        return self.spark.createDataFrame([tuple(c.__dict__.values()) for c in self._log], COMMIT_SCHEMA)
+
+    def _next_seq(self) -> int:
+        return (self._log[-1].seq + 1) if self._log else 1
+
+    def _commit(self, entries: Iterable[tuple]) -> list[Commit]:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        seq = self._next_seq()
+        new = [Commit(seq + i, *e, run_id=self.run_id, committed_at=now) for i, e in enumerate(entries)]
+        if new:
+            (self.spark.createDataFrame([tuple(c.__dict__.values()) for c in new], COMMIT_SCHEMA)
+             .coalesce(1).write.mode("append").parquet(self.log_path))
+            self._log.extend(new)
+        return new
+
+    # -- layout -------------------------------------------------------------
+    def table_dir(self, layer: str, table: str) -> str:
+        return f"{self.root}/{layer}/{table}"
+
+    def create_layers(self, layers: Iterable[str] = LAYERS) -> list[str]:
+        """Create the layer namespaces if missing (recorded once in the log)."""
+        have = {c.layer for c in self._log if c.kind == "namespace"}
+        missing = [layer for layer in layers if layer not in have]
+        self._commit([(layer, "", "namespace", None, self.table_dir(layer, ""), 0, None) for layer in missing])
+        return list(layers)
+
+    def history(self, layer: str, table: str) -> list[Commit]:
+        return [c for c in self._log if c.layer == layer and c.table == table and c.kind != "namespace"]
+
+    def latest(self, layer: str, table: str) -> Commit | None:
+        h = self.history(layer, table)
+        return h[-1] if h else None
+
+    def exists(self, layer: str, table: str) -> bool:
+        return bool(self.history(layer, table))
+
+    # -- writes -------------------------------------------------------------
+    def _version_dir(self, layer: str, table: str) -> str:
+        return f"{self.table_dir(layer, table)}/v{self._next_seq():08d}-{uuid.uuid4().hex[:6]}"
+
+    def _count(self, path: str) -> int:
+        # Parquet footers carry row counts, so this reads no column data.
+        return self.spark.read.parquet(path).count()
+
+    def overwrite(self, df: DataFrame, layer: str, table: str, source: str | None = None) -> Commit:
+        """Replace a snapshot table with ``df``."""
+        path = self._version_dir(layer, table)
+        df.write.parquet(path)
+        return self._commit([(layer, table, "snapshot", None, path, self._count(path), source)])[0]
+
+    def append(self, df: DataFrame, layer: str, table: str, segment_by: str | None = None,
+               expected: Iterable[str] = ()) -> list[Commit]:
+        """Add ``df`` as a new segment of an append table.
+
+        With ``segment_by`` (e.g. ``File_Name``) one commit is recorded per
+        distinct value, with that value's row count, so later runs can tell
+        exactly which sources are already loaded; ``expected`` lists sources
+        to record even when they held no rows.
+        """
+        path = self._version_dir(layer, table)
+        df.write.parquet(path)
+        if segment_by is None:
+            return self._commit([(layer, table, "append", None, path, self._count(path), None)])
+        # One small aggregate: rows per source value (bounded by the number of files).
+        counts = (self.spark.read.parquet(path).groupBy(segment_by).count()
+                  .orderBy(segment_by).collect())
+        entries = [(layer, table, "append", None, path if i == 0 else None, int(r["count"]), r[segment_by])
+                   for i, r in enumerate(counts)]
+        # Sources that delivered no rows (a header-only file) are recorded too,
+        # so they count as loaded.
+        seen = {e[6] for e in entries}
+        entries += [(layer, table, "append", None, None, 0, s) for s in expected if s not in seen]
+        return self._commit(entries)
+
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, column: str,
+                           touched: Iterable[object]) -> list[Commit]:
+        """Rewrite only the ``touched`` values of partition column ``column``.
+
+        ``df`` holds the complete new contents of exactly those partitions;
+        touched values with no rows in ``df`` are removed from the table with a
+        tombstone. Untouched partitions keep their files.
+        """
+        touched = list(touched)
+        path = self._version_dir(layer, table)
+        df.write.partitionBy(column).parquet(path)
+        counts = {self._part_key(r[column]): int(r["count"])
+                  for r in self.spark.read.parquet(path).groupBy(column).count().collect()}
+        entries = []
+        for value in touched:
+            key = self._part_key(value)
+            if key in counts:
+                entries.append((layer, table, "partition", key,
+                                f"{path}/{column}={self._part_dir(value)}", counts[key], path))
+            else:
+                entries.append((layer, table, "tombstone", key, None, 0, None))
+        return self._commit(entries)
+
+    @staticmethod
+    def _part_key(value) -> str:
+        return "<null>" if value is None else str(value)
+
+    @staticmethod
+    def _part_dir(value) -> str:
+        return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+    # -- reads --------------------------------------------------------------
+    def live_partitions(self, layer: str, table: str) -> dict[str, Commit]:
+        """Current commit of every live partition of a partitioned table."""
+        live: dict[str, Commit] = {}
+        for c in self.history(layer, table):
+            if c.kind == "partition":
+                live[c.part] = c
+            elif c.kind == "tombstone":
+                live.pop(c.part, None)
+        return live
+
+    def read(self, layer: str, table: str, schema: T.StructType | None = None,
+             partition_column: str | None = None) -> DataFrame | None:
+        """The table's current contents, or None if it was never written."""
+        h = self.history(layer, table)
+        if not h:
+            return None
+        kinds = {c.kind for c in h}
+        if kinds & {"partition", "tombstone"}:
+            by_base: dict[str, list[str]] = {}
+            for c in self.live_partitions(layer, table).values():
+                by_base.setdefault(c.source, []).append(c.path)
+            frames = [self.spark.read.option("basePath", base).parquet(*paths)
+                      for base, paths in sorted(by_base.items())]
+            if not frames:
+                return self.spark.createDataFrame([], schema) if schema is not None else None
+            out = frames[0]
+            for f in frames[1:]:
+                out = out.unionByName(f)
+            return out
+        last_snapshot = max((i for i, c in enumerate(h) if c.kind == "snapshot"), default=0)
+        paths = sorted({c.path for c in h[last_snapshot:] if c.path})
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
+    def segments_after(self, layer: str, table: str, seq: int) -> list[str]:
+        """Folders of append segments committed after log position ``seq``."""
+        return sorted({c.path for c in self.history(layer, table)
+                       if c.kind == "append" and c.path and c.seq > seq})
+
+    def loaded_sources(self, layer: str, table: str) -> set[str]:
+        """Source values (e.g. file names) already committed to an append table."""
+        return {c.source for c in self.history(layer, table) if c.kind == "append" and c.source}
+
+    def row_count(self, layer: str, table: str) -> int:
+        """Committed row count, from the log alone."""
+        h = self.history(layer, table)
+        if not h:
+            return 0
+        if any(c.kind in ("partition", "tombstone") for c in h):
+            return sum(c.rows for c in self.live_partitions(layer, table).values())
+        last_snapshot = max((i for i, c in enumerate(h) if c.kind == "snapshot"), default=None)
+        tail = h if last_snapshot is None else h[last_snapshot:]
+        return sum(c.rows for c in tail)
