@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridefold.functions import batch_day
-from ridefold.plans import analytics, approx, feed, gold, layers, reports, silver
+from ridefold.plans import analytics, approx, feed, gold, incremental, layers, reports, silver
 from ridefold.session import new_run_dir, pin_utc
 from ridefold.sources.lakehouse import Lakehouse
 from ridefold.sources.raw import read_drivers, read_riders, read_trip_versions
@@ -251,3 +251,49 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wide = trips_enriched(spark, data_dir).checkpoint(eager=True)
     return layers.export_reports(spark, reports.all_reports(wide), new_run_dir(spark, "export"))
+
+
+# --- batch-at-a-time ----------------------------------------------------
+
+def _incremental_lake(spark: SparkSession, data_dir: str, name: str):
+    pin_utc(spark)
+    lake = _new_lake(spark, name)
+    lake.create_layers()
+    lake.overwrite(silver.riders_clean(read_riders(spark, data_dir)), "silver", "riders_clean")
+    lake.overwrite(silver.drivers_clean(read_drivers(spark, data_dir)), "silver", "drivers_clean")
+    return lake, read_trip_versions(spark, data_dir)
+
+
+def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the trip feed one daily batch at a time (append to bronze,
+    clean only the batch, guarded upsert into date-partitioned silver,
+    refresh gold and the daily cancellation report); returns the batch log."""
+    lake, tv = _incremental_lake(spark, data_dir, "incremental")
+    results = incremental.run_batches(lake, tv, incremental.batch_days(tv),
+                                      gold_refresh=lambda lk, _trips: layers.gold_refresh(lk),
+                                      daily_report=True)
+    return incremental.batch_log(spark, results)
+
+
+def out_of_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply daily batches newest first; the end state equals current trips."""
+    lake, tv = _incremental_lake(spark, data_dir, "reverse")
+    incremental.run_batches(lake, tv, list(reversed(incremental.batch_days(tv))))
+    return incremental.PartitionedTrips(lake).current()
+
+
+def trips_clean_by_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver trips kept partitioned by trip date, each batch rewriting only
+    the dates it touches; returns the stored partitions and their row counts."""
+    lake, tv = _incremental_lake(spark, data_dir, "partitions")
+    incremental.run_batches(lake, tv, incremental.batch_days(tv))
+    parts = incremental.PartitionedTrips(lake).partition_counts()
+    return spark.createDataFrame(parts, "Trip_Date date, Trip_Count bigint")
+
+
+def daily_reports_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily cancellation report current by recomputing only the
+    trip dates each batch touches; returns the stored report."""
+    lake, tv = _incremental_lake(spark, data_dir, "daily-report")
+    incremental.run_batches(lake, tv, incremental.batch_days(tv), daily_report=True)
+    return incremental.read_daily_report(lake)

@@ -212,7 +212,10 @@ class Lakehouse:
             by_base: dict[str, list[str]] = {}
             for c in self.live_partitions(layer, table).values():
                 by_base.setdefault(c.source, []).append(c.path)
-            frames = [self.spark.read.option("basePath", base).parquet(*paths)
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            frames = [reader.option("basePath", base).parquet(*paths)
                       for base, paths in sorted(by_base.items())]
             if not frames:
                 return self.spark.createDataFrame([], schema) if schema is not None else None
