@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,9 +198,14 @@ def silver_from_bronze(lake: Lakehouse, after_commit: CommitHook | None = None)
 # --- gold -----------------------------------------------------------------
 
 def gold_refresh(lake: Lakehouse, after_commit: CommitHook | None = None,
-                 hot_key_share: float = HOT_KEY_SHARE) -> DataFrame:
+                 hot_key_share: float = HOT_KEY_SHARE, parallelism: int = 4) -> DataFrame:
     """Build the wide table once, then every report from that materialised
-    table; skip tables already built from the same input."""
+    table; skip tables already built from the same input.
+
+    Reports are small aggregates of the same table and independent of each
+    other, so up to ``parallelism`` of them are written concurrently: one
+    report's job alone leaves most of the cluster idle.
+    """
     trips_c = lake.latest("silver", "trips_clean")
     riders_c = lake.latest("silver", "riders_clean")
     drivers_c = lake.latest("silver", "drivers_clean")
@@ -221,12 +227,21 @@ def gold_refresh(lake: Lakehouse, after_commit: CommitHook | None = None,
         _notify(after_commit, "gold", "trips_enriched")
     wide_mark = f"wide:{wide_c.seq}"
     wide = lake.read("gold", "trips_enriched")
+    todo = []
     for name, df in reports.all_reports(wide).items():
         last = lake.latest("gold", name)
         if last is not None and last.source == wide_mark:
             continue  # already built from this wide table
+        todo.append((name, df))
+
+    def build(item):
+        name, df = item
         lake.overwrite(df, "gold", name, source=wide_mark)
         _notify(after_commit, "gold", name)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for fut in [pool.submit(build, item) for item in todo]:
+            fut.result()  # re-raise the first failure
     return _manifest(lake, "gold", GOLD_TABLES)
 
 

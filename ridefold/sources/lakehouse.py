@@ -22,11 +22,12 @@ partition" without scanning data. There is one writer per store.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +69,9 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self._log: list[Commit] = self._load_log()
+        # Several jobs may write tables concurrently (e.g. independent reports);
+        # log positions are handed out one at a time.
+        self._lock = threading.Lock()
 
     # -- commit log -------------------------------------------------------
     @property
@@ -91,10 +95,13 @@ class Lakehouse:
         return (self._log[-1].seq + 1) if self._log else 1
 
     def _commit(self, entries: Iterable[tuple]) -> list[Commit]:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        seq = self._next_seq()
-        new = [Commit(seq + i, *e, run_id=self.run_id, committed_at=now) for i, e in enumerate(entries)]
-        if new:
+        entries = list(entries)
+        if not entries:
+            return []
+        with self._lock:
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            seq = self._next_seq()
+            new = [Commit(seq + i, *e, run_id=self.run_id, committed_at=now) for i, e in enumerate(entries)]
             (self.spark.createDataFrame([tuple(c.__dict__.values()) for c in new], COMMIT_SCHEMA)
              .coalesce(1).write.mode("append").parquet(self.log_path))
             self._log.extend(new)
@@ -125,15 +132,19 @@ class Lakehouse:
     def _version_dir(self, layer: str, table: str) -> str:
         return f"{self.table_dir(layer, table)}/v{self._next_seq():08d}-{uuid.uuid4().hex[:6]}"
 
-    def _count(self, path: str) -> int:
-        # Parquet footers carry row counts, so this reads no column data.
-        return self.spark.read.parquet(path).count()
+    @staticmethod
+    def _write_counted(df: DataFrame, writer) -> int:
+        """Run ``writer`` on ``df`` and return the rows written, counted by an
+        observed metric during the same job (no second pass)."""
+        obs = Observation()
+        writer(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        return int(obs.get["rows"])
 
     def overwrite(self, df: DataFrame, layer: str, table: str, source: str | None = None) -> Commit:
         """Replace a snapshot table with ``df``."""
         path = self._version_dir(layer, table)
-        df.write.parquet(path)
-        return self._commit([(layer, table, "snapshot", None, path, self._count(path), source)])[0]
+        rows = self._write_counted(df, lambda d: d.write.parquet(path))
+        return self._commit([(layer, table, "snapshot", None, path, rows, source)])[0]
 
     def append(self, df: DataFrame, layer: str, table: str, segment_by: str | None = None,
                expected: Iterable[str] = ()) -> list[Commit]:
@@ -145,9 +156,10 @@ class Lakehouse:
         to record even when they held no rows.
         """
         path = self._version_dir(layer, table)
-        df.write.parquet(path)
         if segment_by is None:
-            return self._commit([(layer, table, "append", None, path, self._count(path), None)])
+            rows = self._write_counted(df, lambda d: d.write.parquet(path))
+            return self._commit([(layer, table, "append", None, path, rows, None)])
+        df.write.parquet(path)
         # One small aggregate: rows per source value (bounded by the number of files).
         counts = (self.spark.read.parquet(path).groupBy(segment_by).count()
                   .orderBy(segment_by).collect())
