@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridefold.functions import batch_day
-from ridefold.plans import analytics, approx, feed, gold, incremental, layers, reports, silver
+from ridefold.plans import analytics, approx, feed, gold, incremental, layers, model, reports, silver
 from ridefold.session import new_run_dir, pin_utc
 from ridefold.sources.lakehouse import Lakehouse
 from ridefold.sources.raw import read_drivers, read_riders, read_trip_versions
@@ -297,3 +297,12 @@ def daily_reports_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, tv = _incremental_lake(spark, data_dir, "daily-report")
     incremental.run_batches(lake, tv, incremental.batch_days(tv), daily_report=True)
     return incremental.read_daily_report(lake)
+
+
+def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the fare model on trips up to the cut-off date, save it with its
+    cut-off under a fresh folder, and estimate the fares of later trips."""
+    wide = trips_enriched(spark, data_dir).checkpoint(eager=True)
+    fitted = model.train(wide)
+    model.save(fitted, new_run_dir(spark, "fare-model"), model.TRAIN_CUTOFF)
+    return model.predict(fitted, wide)

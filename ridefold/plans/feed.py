@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridefold.functions import batch_day, parse_iso_timestamp, round2, standardize_city, trip_date
+from ridefold.operators import first_ranked
 from ridefold.plans.silver import TRIP_OUTPUT_COLUMNS, trip_version_order, trips_latest
 from ridefold.schemas import KNOWN_STATUSES
 
@@ -224,3 +225,52 @@ def idle_drivers(drivers: DataFrame, trips: DataFrame) -> DataFrame:
     return (joined.where(F.coalesce(F.col("_done"), F.lit(0)) == 0)
             .select(drivers["Driver_ID"], "Driver_Name", "Is_Available",
                     F.coalesce(F.col("Trips_Assigned"), F.lit(0)).cast("bigint").alias("Trips_Assigned")))
+
+
+# Candidate types, in the order a column is tried against them.
+INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "boolean", "string")
+_INT = r"^[+-]?\d+$"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+
+
+def csv_schema_drift(text_rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Per-file type inference of CSV columns, flagging files whose inferred
+    type differs from the type most files give the column.
+
+    ``text_rows`` holds every column as text plus ``File_Name``. A type fits a
+    column of a file when every non-empty value parses as it; the inferred
+    type is the first fitting one in ``INFERRED_TYPES`` (``string`` when the
+    column is empty). All of it is one aggregation over (file, column) pairs.
+    """
+    long = text_rows.select(
+        "File_Name",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("Column_Name"), F.col(c).alias("v")) for c in columns]))
+        .alias("cell")).select("File_Name", "cell.Column_Name", "cell.v")
+    v = F.col("v")
+    present = v.isNotNull() & (v != "")
+
+    def fits(cond):
+        # Every non-empty value satisfies cond (vacuously true when empty).
+        return F.coalesce(F.bool_and(F.when(present, cond)), F.lit(True))
+
+    whole = v.rlike(_INT)
+    agg = long.groupBy("File_Name", "Column_Name").agg(
+        F.count_if(present).alias("_n"),
+        fits(whole & v.try_cast("int").isNotNull()).alias("int"),
+        fits(whole & v.try_cast("bigint").isNotNull()).alias("bigint"),
+        fits(v.rlike(_DECIMAL) & v.try_cast("double").isNotNull()).alias("double"),
+        fits(v.rlike(_TIMESTAMP) & v.try_cast("timestamp").isNotNull()).alias("timestamp"),
+        fits(F.lower(v).isin("true", "false")).alias("boolean"),
+    )
+    inferred = F.when(F.col("_n") == 0, "string")
+    for t in INFERRED_TYPES[:-1]:
+        inferred = inferred.when(F.col(t), t)
+    typed = agg.select("File_Name", "Column_Name", inferred.otherwise("string").alias("Inferred_Type"))
+    rank = F.array_position(F.array(*[F.lit(t) for t in INFERRED_TYPES]), F.col("Inferred_Type"))
+    votes = (typed.groupBy("Column_Name", "Inferred_Type").agg(F.count(F.lit(1)).alias("_files"))
+             .withColumn("_rank", rank))
+    majority = first_ranked(votes, ["Column_Name"], [F.col("_files").desc(), F.col("_rank").asc()])
+    return (typed.join(majority.select("Column_Name", F.col("Inferred_Type").alias("_major")), "Column_Name")
+            .select("File_Name", "Column_Name", "Inferred_Type",
+                    (F.col("Inferred_Type") != F.col("_major")).alias("Differs_From_Majority")))
