@@ -32,6 +32,8 @@ from ridefold.schemas import CANCELLED, TRIPS_CLEAN
 from ridefold.sources.lakehouse import Lakehouse
 
 TRIP_COLUMNS = [f.name for f in TRIPS_CLEAN.fields]
+# Compact the partitioned table once its live partitions span more folders.
+MAX_VERSION_FOLDERS = 32
 STORED_TRIPS = T.StructType(TRIPS_CLEAN.fields + [T.StructField("Trip_Date", T.DateType())])
 FIRST_ARRIVAL = dt.date(2026, 6, 1)
 
@@ -57,6 +59,16 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right, left["Trip_ID"].eqNullSafe(right["Trip_ID"]), how)
 
 
+def _date_in(dates: list):
+    """Predicate on Trip_Date for a list of dates that may include NULL; on
+    the partition column it prunes whole partitions."""
+    real = [d for d in dates if d is not None]
+    cond = F.col("Trip_Date").isin(real) if real else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col("Trip_Date").isNull()
+    return cond
+
+
 def _same_row(a: str, b: str):
     cond = None
     for c in TRIP_COLUMNS:
@@ -96,15 +108,21 @@ class PartitionedTrips:
     def apply(self, standardized_batch: DataFrame) -> tuple[int, int, list]:
         """Upsert one batch; returns (inserted, updated, touched dates)."""
         spark = self.lake.spark
-        incoming = silver.trips_latest(standardized_batch)
+        incoming = silver.trips_latest(standardized_batch).checkpoint(eager=True)
         stored = self.read()
         keys = incoming.select("Trip_ID")
-        old = _null_safe_keys(stored, keys, "left_semi")
+        # Locate the batch's trips by scanning only the key and partition
+        # columns, then read full rows from just the dates that hold them.
+        homes = [r["Trip_Date"] for r in
+                 _null_safe_keys(stored.select("Trip_ID", "Trip_Date"), keys, "left_semi")
+                 .select("Trip_Date").distinct().collect()]  # bounded by the number of dates
+        old = _null_safe_keys(stored.where(_date_in(homes)), keys, "left_semi")
         winners = latest_per_key(old.select(*TRIP_COLUMNS).unionByName(incoming), ["Trip_ID"],
                                  silver.trip_version_order())
         # Rows that differ from what is stored (new keys included), with the
-        # date they were stored under. Checkpointed: the batch-sized result is
-        # reused below and must not recompute the join against the table.
+        # date they were stored under. Checkpointed to the shared folder: the
+        # batch-sized result is used several times below and its lineage (a
+        # join against the whole table) must not be recomputed.
         o = old.alias("o")
         w = winners.withColumn("Trip_Date", trip_date("Trip_Start_Time")).alias("w")
         diff = (w.join(o, F.col("w.Trip_ID").eqNullSafe(F.col("o.Trip_ID")), "left")
@@ -116,24 +134,43 @@ class PartitionedTrips:
                         F.col("o.Fare_Amount").alias("_old_fare"))
                 .checkpoint(eager=True))
         self.last_diff = diff
-        stats = diff.agg(F.count_if(~F.col("_was_stored")).alias("ins"),
-                         F.count_if(F.col("_was_stored")).alias("upd")).first()
-        dates = (diff.select(F.col("Trip_Date").alias("d"))
-                 .union(diff.where("_was_stored").select(F.col("_old_date").alias("d")))
-                 .distinct().collect())  # bounded by the number of calendar dates
-        touched = [r["d"] for r in dates]
+        # One small collect (bounded by dates x dates): how many changed rows
+        # move from which stored date to which new date. It yields the insert
+        # and update counts, the touched dates and the new partition sizes.
+        moves = diff.groupBy("Trip_Date", "_old_date", "_was_stored").count().collect()
+        inserted = sum(r["count"] for r in moves if not r["_was_stored"])
+        updated = sum(r["count"] for r in moves if r["_was_stored"])
+        touched = sorted({r["Trip_Date"] for r in moves}
+                         | {r["_old_date"] for r in moves if r["_was_stored"]},
+                         key=lambda d: (d is not None, d))
         if touched:
-            has_null = any(d is None for d in touched)
-            real = [d for d in touched if d is not None]
-            in_touched = F.col("Trip_Date").isin(real) if real else F.lit(False)
-            if has_null:
-                in_touched = in_touched | F.col("Trip_Date").isNull()
+            live = self.lake.live_partitions(self.layer, self.table)
+            sizes = {d: live[self.lake.part_key(d)].rows if self.lake.part_key(d) in live else 0
+                     for d in touched}
+            for r in moves:
+                sizes[r["Trip_Date"]] += r["count"]
+                if r["_was_stored"]:
+                    sizes[r["_old_date"]] -= r["count"]
             changed_keys = diff.select("Trip_ID")
-            kept = _null_safe_keys(stored.where(in_touched), changed_keys, "left_anti")
+            kept = _null_safe_keys(stored.where(_date_in(touched)), changed_keys, "left_anti")
             fresh = diff.select(*TRIP_COLUMNS, "Trip_Date")
             self.lake.replace_partitions(kept.unionByName(fresh), self.layer, self.table,
-                                         "Trip_Date", touched)
-        return int(stats["ins"]), int(stats["upd"]), touched
+                                         "Trip_Date", touched, counts=sizes)
+            if self.lake.live_bases(self.layer, self.table) > MAX_VERSION_FOLDERS:
+                self.compact()
+        return int(inserted), int(updated), touched
+
+    def compact(self) -> None:
+        """Rewrite all live partitions into one version folder.
+
+        Each batch adds a version folder, and reading the table unions one
+        scan per folder; compacting once the count passes
+        ``MAX_VERSION_FOLDERS`` keeps that plan narrow.
+        """
+        live = self.lake.live_partitions(self.layer, self.table)
+        dates = [None if k == "<null>" else dt.date.fromisoformat(k) for k in live]
+        sizes = {d: live[self.lake.part_key(d)].rows for d in dates}
+        self.lake.replace_partitions(self.read(), self.layer, self.table, "Trip_Date", dates, counts=sizes)
 
 
 def cancellation_rows(trips: DataFrame) -> DataFrame:
@@ -154,12 +191,12 @@ def refresh_daily_report(lake: Lakehouse, trips: PartitionedTrips, touched: list
     """
     if not touched:
         return
-    real = [d for d in touched if d is not None]
-    cond = F.col("Trip_Date").isin(real) if real else F.lit(False)
-    if any(d is None for d in touched):
-        cond = cond | F.col("Trip_Date").isNull()
-    rows = cancellation_rows(trips.read().where(cond))
-    lake.replace_partitions(rows, "gold", table, "Trip_Date", touched)
+    rows = cancellation_rows(trips.read().where(_date_in(touched)))
+    # A date has exactly one report row while it has stored trips; the trips
+    # table's partition sizes in the commit log say which dates do.
+    live = lake.live_partitions(trips.layer, trips.table)
+    sizes = {d: 1 if lake.part_key(d) in live else 0 for d in touched}
+    lake.replace_partitions(rows, "gold", table, "Trip_Date", touched, counts=sizes)
 
 
 def read_daily_report(lake: Lakehouse, table: str = "report8_cancellation_rate") -> DataFrame:

@@ -22,11 +22,14 @@ partition" without scanning data. There is one writer per store.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow.fs as pafs
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,14 +81,33 @@ class Lakehouse:
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
+    def _log_fs(self):
+        uri = self.log_path if "://" in self.log_path else f"file://{self.log_path}"
+        if uri.startswith("file:") and not uri.startswith("file://"):
+            uri = "file://" + uri[len("file:"):]
+        return pafs.FileSystem.from_uri(uri)
+
     def _load_log(self) -> list[Commit]:
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path).collect()
-        except Exception as exc:  # no log yet: a new, empty store
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.seq)
+        # The log is a folder of small JSON files, one per commit batch, read
+        # and written from the driver: metadata only, never table data.
+        fs, base = self._log_fs()
+        info = fs.get_file_info(base)
+        if info.type == pafs.FileType.NotFound:
+            return []
+        out = []
+        for f in fs.get_file_info(pafs.FileSelector(base)):
+            if not f.base_name.endswith(".json"):
+                continue
+            with fs.open_input_stream(f.path) as stream:
+                for line in stream.read().decode("utf-8").splitlines():
+                    d = json.loads(line)
+                    d["committed_at"] = dt.datetime.fromisoformat(d["committed_at"])
+                    out.append(Commit(**d))
+        return sorted(out, key=lambda c: c.seq)
+
+    def live_bases(self, layer: str, table: str) -> int:
+        """How many version folders the live partitions of a table span."""
+        return len({c.source for c in self.live_partitions(layer, table).values()})
 
     def commits(self) -> DataFrame:
         """The commit log as a DataFrame (small: one row per commit)."""
@@ -102,8 +124,17 @@ class Lakehouse:
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             seq = self._next_seq()
             new = [Commit(seq + i, *e, run_id=self.run_id, committed_at=now) for i, e in enumerate(entries)]
-            (self.spark.createDataFrame([tuple(c.__dict__.values()) for c in new], COMMIT_SCHEMA)
-             .coalesce(1).write.mode("append").parquet(self.log_path))
+            fs, base = self._log_fs()
+            fs.create_dir(base, recursive=True)
+            body = "\n".join(json.dumps({**c.__dict__, "committed_at": c.committed_at.isoformat()})
+                             for c in new)
+            # Written under a temporary name and renamed into place, so a
+            # reader never sees half a commit.
+            final = f"{base}/{new[0].seq:012d}-{uuid.uuid4().hex[:6]}.json"
+            tmp = f"{base}/.{uuid.uuid4().hex}.tmp"
+            with fs.open_output_stream(tmp) as out:
+                out.write(body.encode("utf-8"))
+            fs.move(tmp, final)
             self._log.extend(new)
         return new
 
@@ -151,42 +182,57 @@ class Lakehouse:
         """Add ``df`` as a new segment of an append table.
 
         With ``segment_by`` (e.g. ``File_Name``) one commit is recorded per
-        distinct value, with that value's row count, so later runs can tell
-        exactly which sources are already loaded; ``expected`` lists sources
-        to record even when they held no rows.
+        source value, with that value's row count, so later runs can tell
+        exactly which sources are already loaded. ``expected`` lists the
+        sources the data comes from (counted during the write, and recorded
+        even when they held no rows); without it they are found by a count.
         """
         path = self._version_dir(layer, table)
         if segment_by is None:
             rows = self._write_counted(df, lambda d: d.write.parquet(path))
             return self._commit([(layer, table, "append", None, path, rows, None)])
-        df.write.parquet(path)
-        # One small aggregate: rows per source value (bounded by the number of files).
-        counts = (self.spark.read.parquet(path).groupBy(segment_by).count()
-                  .orderBy(segment_by).collect())
-        entries = [(layer, table, "append", None, path if i == 0 else None, int(r["count"]), r[segment_by])
-                   for i, r in enumerate(counts)]
-        # Sources that delivered no rows (a header-only file) are recorded too,
-        # so they count as loaded.
-        seen = {e[6] for e in entries}
-        entries += [(layer, table, "append", None, None, 0, s) for s in expected if s not in seen]
+        expected = sorted(set(expected))
+        if expected:
+            # Rows per source counted while writing: one observed counter per
+            # expected source (a handful of daily files), no second pass.
+            obs = Observation()
+            metrics = [F.count_if(F.col(segment_by) == F.lit(v)).alias(f"m{i}") for i, v in enumerate(expected)]
+            df.observe(obs, F.count(F.lit(1)).alias("total"), *metrics).write.parquet(path)
+            got = obs.get
+            counts = [(v, int(got[f"m{i}"])) for i, v in enumerate(expected)]
+            if sum(n for _, n in counts) != int(got["total"]):
+                raise ValueError(f"rows outside the expected sources {expected} in {layer}.{table}")
+        else:
+            df.write.parquet(path)
+            counts = [(r[segment_by], int(r["count"])) for r in
+                      self.spark.read.parquet(path).groupBy(segment_by).count().orderBy(segment_by).collect()]
+        # Every source is recorded, also one that held no rows (a header-only
+        # file), so it counts as loaded.
+        entries = [(layer, table, "append", None, path if i == 0 else None, n, v)
+                   for i, (v, n) in enumerate(counts)]
         return self._commit(entries)
 
     def replace_partitions(self, df: DataFrame, layer: str, table: str, column: str,
-                           touched: Iterable[object]) -> list[Commit]:
+                           touched: Iterable[object], counts: dict | None = None) -> list[Commit]:
         """Rewrite only the ``touched`` values of partition column ``column``.
 
         ``df`` holds the complete new contents of exactly those partitions;
         touched values with no rows in ``df`` are removed from the table with a
-        tombstone. Untouched partitions keep their files.
+        tombstone. Untouched partitions keep their files. ``counts`` (rows per
+        touched value) may be supplied by a caller that already knows them;
+        otherwise they are counted from the written files.
         """
         touched = list(touched)
         path = self._version_dir(layer, table)
         df.write.partitionBy(column).parquet(path)
-        counts = {self._part_key(r[column]): int(r["count"])
-                  for r in self.spark.read.parquet(path).groupBy(column).count().collect()}
+        if counts is not None:
+            counts = {self.part_key(k): int(v) for k, v in counts.items() if v}
+        else:
+            counts = {self.part_key(r[column]): int(r["count"])
+                      for r in self.spark.read.parquet(path).groupBy(column).count().collect()}
         entries = []
         for value in touched:
-            key = self._part_key(value)
+            key = self.part_key(value)
             if key in counts:
                 entries.append((layer, table, "partition", key,
                                 f"{path}/{column}={self._part_dir(value)}", counts[key], path))
@@ -195,7 +241,7 @@ class Lakehouse:
         return self._commit(entries)
 
     @staticmethod
-    def _part_key(value) -> str:
+    def part_key(value) -> str:
         return "<null>" if value is None else str(value)
 
     @staticmethod
