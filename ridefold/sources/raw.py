@@ -23,4 +23,19 @@ def read_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, data_dir, "trip_versions")
+    return spread(read_raw(spark, data_dir, "trip_versions"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields fewer input
+    splits than there are task slots.
+
+    A feed delivered as one small file with one row group is scanned by a
+    single task, which would then parse and pre-aggregate everything alone.
+    A large feed already has many splits and is returned unchanged, so no
+    extra shuffle is added where the scan is parallel anyway.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
