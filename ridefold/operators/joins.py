@@ -7,36 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Hot keys are spread over this many salt values (tasks) on each side.
+SALT_BUCKETS = 64
+
 
 def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str,
-                        hot_keys: Sequence[object] = ()) -> DataFrame:
+                        hot_keys: Sequence[object] = (), salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """``fact LEFT JOIN dim USING (key)`` for a dimension with unique keys.
 
-    The fact row count never changes. Two kinds of rows are routed around the
-    shuffle join, because a hash-partitioned join would send each of them to a
-    single task:
+    The fact row count never changes. A hash-partitioned join sends all rows
+    of one key value to one task, which is a problem for two kinds of rows;
+    both are handled inside a single equi-join on (key, salt, null flag):
 
-    * NULL keys can never match, so those rows get NULL dimension columns
-      without joining at all (cancelled trips often carry no driver);
+    * NULL keys can never match. They are flagged so they meet no dimension
+      row, and their join key is replaced by a hash of the row, so they spread
+      evenly instead of piling into one task (cancelled trips often carry no
+      driver).
     * ``hot_keys`` (for example a corporate account holding a tenth of all
-      trips) are joined against a broadcast of just those keys' dimension rows.
-      Dimension keys are unique, so that side holds at most ``len(hot_keys)``
-      rows: its size is bounded by the caller's key list, not by the data.
-
-    The remaining rows use a plain equi-join and Spark picks broadcast or
-    sort-merge from the dimension's measured size.
+      trips) get a salt from a hash of the fact row, and only those keys'
+      dimension rows are replicated once per salt value. The extra dimension
+      rows number ``len(hot_keys) * salt_buckets``: bounded by the caller's
+      key list, not by the data.
+
+    The salt is a deterministic hash, not a random number, so a task rerun
+    after a lost executor routes every row exactly as before. Spark still
+    chooses broadcast or sort-merge from the dimension's size.
     """
-    dim_cols = [c for c in dim.columns if c != key]
-    null_side = fact.where(F.col(key).isNull()).select(
-        *fact.columns,
-        *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_cols])
-    keyed = fact.where(F.col(key).isNotNull())
     hot = list(hot_keys)
-    if hot:
-        is_hot = F.col(key).isin(hot)
-        hot_part = keyed.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, "left")
-        cold_part = keyed.where(~is_hot).join(dim.where(~is_hot), key, "left")
-        joined = hot_part.unionByName(cold_part)
-    else:
-        joined = keyed.join(dim, key, "left")
-    return joined.select(*fact.columns, *dim_cols).unionByName(null_side)
+    k = F.col(key)
+    key_type = fact.schema[key].dataType
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets))
+    is_hot = k.isin(hot) if hot else F.lit(False)
+    left = fact.withColumns({
+        "_jk": F.coalesce(k, row_hash.cast(key_type)),
+        "_js": F.when(is_hot, row_hash).otherwise(F.lit(0)).cast("int"),
+        "_jn": k.isNull(),
+    })
+    dim_hot = F.col("_jk").isin(hot) if hot else F.lit(False)
+    salts = F.when(dim_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0))).cast("array<int>")
+    right = (dim.withColumnRenamed(key, "_jk")
+             .withColumn("_js", F.explode(salts))
+             .withColumn("_jn", F.lit(False)))
+    dim_cols = [c for c in dim.columns if c != key]
+    return (left.join(right, ["_jk", "_js", "_jn"], "left")
+            .select(*fact.columns, *dim_cols))
