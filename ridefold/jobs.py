@@ -249,8 +249,9 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     The wide table is checkpointed first (written to the shared checkpoint
     folder, lineage cut) so the eighteen reports do not each recompute it.
     """
+    export_dir = new_run_dir(spark, "export")
     wide = trips_enriched(spark, data_dir).checkpoint(eager=True)
-    return layers.export_reports(spark, reports.all_reports(wide), new_run_dir(spark, "export"))
+    return layers.export_reports(spark, reports.all_reports(wide), export_dir)
 
 
 # --- batch-at-a-time ----------------------------------------------------
@@ -302,7 +303,8 @@ def daily_reports_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the fare model on trips up to the cut-off date, save it with its
     cut-off under a fresh folder, and estimate the fares of later trips."""
+    model_dir = new_run_dir(spark, "fare-model")
     wide = trips_enriched(spark, data_dir).checkpoint(eager=True)
     fitted = model.train(wide)
-    model.save(fitted, new_run_dir(spark, "fare-model"), model.TRAIN_CUTOFF)
+    model.save(fitted, model_dir, model.TRAIN_CUTOFF)
     return model.predict(fitted, wide)

@@ -29,6 +29,7 @@ from ridefold.functions import batch_day, pct, trip_date
 from ridefold.operators import latest_per_key
 from ridefold.plans import silver
 from ridefold.schemas import CANCELLED, TRIPS_CLEAN
+from ridefold.session import checkpoint_root
 from ridefold.sources.lakehouse import Lakehouse
 
 TRIP_COLUMNS = [f.name for f in TRIPS_CLEAN.fields]
@@ -107,7 +108,7 @@ class PartitionedTrips:
 
     def apply(self, standardized_batch: DataFrame) -> tuple[int, int, list]:
         """Upsert one batch; returns (inserted, updated, touched dates)."""
-        spark = self.lake.spark
+        checkpoint_root(self.lake.spark)
         incoming = silver.trips_latest(standardized_batch).checkpoint(eager=True)
         stored = self.read()
         keys = incoming.select("Trip_ID")
