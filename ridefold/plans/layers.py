@@ -198,7 +198,7 @@ def silver_from_bronze(lake: Lakehouse, after_commit: CommitHook | None = None)
 # --- gold -----------------------------------------------------------------
 
 def gold_refresh(lake: Lakehouse, after_commit: CommitHook | None = None,
-                 hot_key_share: float = HOT_KEY_SHARE, parallelism: int = 4) -> DataFrame:
+                 hot_key_share: float = HOT_KEY_SHARE, parallelism: int = 8) -> DataFrame:
     """Build the wide table once, then every report from that materialised
     table; skip tables already built from the same input.
 
