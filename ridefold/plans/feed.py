@@ -182,17 +182,24 @@ def trip_changes_in_batch(standardized: DataFrame, day: int) -> DataFrame:
 def dimension_duplicates(raw: DataFrame, entity: str, key: str) -> DataFrame:
     """Keys delivered more than once in a raw snapshot, and whether two or more
     distinct rows share the key's greatest Last_Updated (NULL lowest; an
-    all-NULL key counts as shared)."""
+    all-NULL key counts as shared).
+
+    Built from aggregates only (distinct rows, then per (key, Last_Updated),
+    then per key), so a key with very many rows is combined map-side instead
+    of being gathered into one window partition.
+    """
     distinct = _distinct_with_count(raw)
-    latest = F.max("Last_Updated").over(Window.partitionBy(key))
-    distinct = distinct.withColumn("_at_latest", F.col("Last_Updated").eqNullSafe(latest))
-    return (distinct.groupBy(key).agg(
-                F.sum("_copies").alias("Raw_Rows"),
-                F.count(F.lit(1)).alias("Distinct_Rows"),
-                (F.count_if("_at_latest") >= 2).alias("Latest_Tied"))
+    per_time = distinct.groupBy(key, "Last_Updated").agg(
+        F.sum("_copies").alias("_raw"), F.count(F.lit(1)).alias("_distinct"))
+    newest_first = F.struct(F.col("Last_Updated").isNotNull(), F.col("Last_Updated"))
+    return (per_time.groupBy(key).agg(
+                F.sum("_raw").alias("Raw_Rows"),
+                F.sum("_distinct").alias("Distinct_Rows"),
+                (F.max_by("_distinct", newest_first) >= 2).alias("Latest_Tied"))
             .where(F.col("Raw_Rows") > 1)
             .select(F.lit(entity).alias("Entity"), F.col(key).alias("Entity_ID"),
-                    "Raw_Rows", "Distinct_Rows", "Latest_Tied"))
+                    F.col("Raw_Rows").cast("bigint").alias("Raw_Rows"),
+                    F.col("Distinct_Rows").cast("bigint").alias("Distinct_Rows"), "Latest_Tied"))
 
 
 def unknown_dimension_keys(trips: DataFrame, riders: DataFrame, drivers: DataFrame) -> DataFrame:
