@@ -268,11 +268,10 @@ def _incremental_lake(spark: SparkSession, data_dir: str, name: str):
 def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the trip feed one daily batch at a time (append to bronze,
     clean only the batch, guarded upsert into date-partitioned silver,
-    refresh gold and the daily cancellation report); returns the batch log."""
+    refresh the wide table and all reports); returns the batch log."""
     lake, tv = _incremental_lake(spark, data_dir, "incremental")
     results = incremental.run_batches(lake, tv, incremental.batch_days(tv),
-                                      gold_refresh=lambda lk, _trips: layers.gold_refresh(lk),
-                                      daily_report=True)
+                                      gold_refresh=lambda lk, _trips: layers.gold_refresh(lk))
     return incremental.batch_log(spark, results)
 
 

@@ -249,10 +249,21 @@ class Lakehouse:
         return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
 
     # -- reads --------------------------------------------------------------
+    def _since_snapshot(self, layer: str, table: str) -> tuple[list[Commit], list[Commit]]:
+        """(history, commits after the last snapshot): a snapshot replaces
+        everything before it, partitions included."""
+        h = self.history(layer, table)
+        last = max((i for i, c in enumerate(h) if c.kind == "snapshot"), default=-1)
+        return h, h[last + 1:]
+
+    def _partitioned_now(self, layer: str, table: str) -> bool:
+        _, tail = self._since_snapshot(layer, table)
+        return any(c.kind in ("partition", "tombstone") for c in tail)
+
     def live_partitions(self, layer: str, table: str) -> dict[str, Commit]:
         """Current commit of every live partition of a partitioned table."""
         live: dict[str, Commit] = {}
-        for c in self.history(layer, table):
+        for c in self._since_snapshot(layer, table)[1]:
             if c.kind == "partition":
                 live[c.part] = c
             elif c.kind == "tombstone":
@@ -265,8 +276,7 @@ class Lakehouse:
         h = self.history(layer, table)
         if not h:
             return None
-        kinds = {c.kind for c in h}
-        if kinds & {"partition", "tombstone"}:
+        if self._partitioned_now(layer, table):
             by_base: dict[str, list[str]] = {}
             for c in self.live_partitions(layer, table).values():
                 by_base.setdefault(c.source, []).append(c.path)
@@ -302,7 +312,7 @@ class Lakehouse:
         h = self.history(layer, table)
         if not h:
             return 0
-        if any(c.kind in ("partition", "tombstone") for c in h):
+        if self._partitioned_now(layer, table):
             return sum(c.rows for c in self.live_partitions(layer, table).values())
         last_snapshot = max((i for i, c in enumerate(h) if c.kind == "snapshot"), default=None)
         tail = h if last_snapshot is None else h[last_snapshot:]

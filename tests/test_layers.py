@@ -115,3 +115,26 @@ def test_date_partitions_hold_current_trips_per_date(spark, sf0001):
     want = {r["d"]: r["count"] for r in jobs.trips_clean(spark, sf0001)
             .selectExpr("to_date(Trip_Start_Time) AS d").groupBy("d").count().collect()}
     assert parts == want
+
+
+def test_batch_at_a_time_gold_equals_one_pass(spark, sf0001):
+    from ridefold.plans import incremental, reports, silver
+    from ridefold.sources.raw import read_drivers, read_riders, read_trip_versions
+
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-"))
+    lake.overwrite(silver.riders_clean(read_riders(spark, sf0001)), "silver", "riders_clean")
+    lake.overwrite(silver.drivers_clean(read_drivers(spark, sf0001)), "silver", "drivers_clean")
+    tv = read_trip_versions(spark, sf0001)
+    days = incremental.batch_days(tv)
+    log = incremental.run_batches(lake, tv, days[:-1], daily_report=True)
+    log += incremental.run_batches(lake, tv, days[-1:], daily_report=True,
+                                   gold_refresh=lambda lk, _trips: layers.gold_refresh(lk))
+    assert [r.batch_day for r in log] == days
+    assert log[-1].current == jobs.trips_clean(spark, sf0001).count()
+    assert sum(r.inserted for r in log) == log[-1].current
+    wide = jobs.trips_enriched(spark, sf0001)
+    for name, df in reports.all_reports(wide).items():
+        stored = lake.read("gold", name)
+        assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, df.collect())), name
+    daily = incremental.read_daily_report(lake)
+    assert Counter(map(tuple, daily.collect())) == Counter(map(tuple, reports.cancellation_rate(wide).collect()))
