@@ -247,6 +247,10 @@ def gold_refresh(lake: Lakehouse, after_commit: CommitHook | None = None,
 
 # --- export ---------------------------------------------------------------
 
+# The CSV writer trims values by default; a tab-prefixed status or a padded
+# city must survive the export unchanged.
+EXPORT_CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 EXPORT_MANIFEST = T.StructType([T.StructField("Report_Name", T.StringType()),
                                 T.StructField("Row_Count", T.LongType())])
 
@@ -262,8 +266,8 @@ def export_reports(spark: SparkSession, report_frames: dict[str, DataFrame], exp
     rows = []
     for name, df in report_frames.items():
         path = f"{export_dir}/{name}"
-        df.write.option("header", "true").csv(path)
-        count = spark.read.option("header", "true").csv(path).count()
+        # Rows are counted by an observed metric while the files are written.
+        count = Lakehouse.write_counted(df, lambda d, p=path: d.write.options(**EXPORT_CSV).csv(p))
         rows.append((name, count))
     return spark.createDataFrame(rows, EXPORT_MANIFEST)
 

@@ -164,7 +164,7 @@ class Lakehouse:
         return f"{self.table_dir(layer, table)}/v{self._next_seq():08d}-{uuid.uuid4().hex[:6]}"
 
     @staticmethod
-    def _write_counted(df: DataFrame, writer) -> int:
+    def write_counted(df: DataFrame, writer) -> int:
         """Run ``writer`` on ``df`` and return the rows written, counted by an
         observed metric during the same job (no second pass)."""
         obs = Observation()
@@ -174,7 +174,7 @@ class Lakehouse:
     def overwrite(self, df: DataFrame, layer: str, table: str, source: str | None = None) -> Commit:
         """Replace a snapshot table with ``df``."""
         path = self._version_dir(layer, table)
-        rows = self._write_counted(df, lambda d: d.write.parquet(path))
+        rows = self.write_counted(df, lambda d: d.write.parquet(path))
         return self._commit([(layer, table, "snapshot", None, path, rows, source)])[0]
 
     def append(self, df: DataFrame, layer: str, table: str, segment_by: str | None = None,
@@ -189,7 +189,7 @@ class Lakehouse:
         """
         path = self._version_dir(layer, table)
         if segment_by is None:
-            rows = self._write_counted(df, lambda d: d.write.parquet(path))
+            rows = self.write_counted(df, lambda d: d.write.parquet(path))
             return self._commit([(layer, table, "append", None, path, rows, None)])
         expected = sorted(set(expected))
         if expected:

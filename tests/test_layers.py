@@ -138,3 +138,18 @@ def test_batch_at_a_time_gold_equals_one_pass(spark, sf0001):
         assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, df.collect())), name
     daily = incremental.read_daily_report(lake)
     assert Counter(map(tuple, daily.collect())) == Counter(map(tuple, reports.cancellation_rate(wide).collect()))
+
+
+def test_exported_reports_read_back_exactly(spark, sf0001):
+    from ridefold.plans import reports
+
+    wide = jobs.trips_enriched(spark, sf0001).checkpoint(eager=True)
+    frames = reports.all_reports(wide)
+    export_dir = tempfile.mkdtemp(prefix="run-")
+    manifest = {r["Report_Name"]: r["Row_Count"] for r in layers.export_reports(spark, frames, export_dir).collect()}
+    assert set(manifest) == set(frames)
+    for name, df in frames.items():
+        back = spark.read.schema(df.schema).option("header", "true").csv(f"{export_dir}/{name}")
+        want = Counter(map(tuple, df.collect()))
+        assert Counter(map(tuple, back.collect())) == want, name
+        assert manifest[name] == sum(want.values())
