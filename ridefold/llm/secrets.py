@@ -34,8 +34,6 @@ ALLOWED = (
     r"(?i)example|sample|placeholder|changeme",
 )
 
-SPAN = "array<struct<start:int,kind_order:int,kind:string,stop:int>>"
-
 
 def _matches(text: Column, pattern: str) -> Column:
     """Start, end and text of each match: the pieces between matches give the positions."""
@@ -101,14 +99,17 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, text: str
 
     ``spans`` adds to the pattern spans those found by entropy that touch none of them.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    frame = docs.select(key, body.alias("body"))
+    return _with_spans(docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("body")), allowed).drop("body")
+
+
+def _with_spans(frame: DataFrame, allowed: tuple[str, ...]) -> DataFrame:
+    """``frame`` with the spans of its column ``body``."""
     by_kind = [_pattern_spans(order, *parts) for order, parts in enumerate(PATTERNS)]
-    frame = frame.select(key, "body", F.sort_array(F.concat(*by_kind)).alias("pattern_spans"))
+    frame = frame.withColumn("pattern_spans", F.sort_array(F.concat(*by_kind)))
     apart = lambda s: ~F.exists("pattern_spans", lambda p: (p["start"] < s["stop"]) & (s["start"] < p["stop"]))
     random = F.transform(F.filter(_matches(F.col("body"), CANDIDATE), lambda s: apart(s) & _is_random(s["hit"], allowed)),
                          _as_span(len(PATTERNS), "entropy"))
-    return frame.select(key, "pattern_spans", F.sort_array(F.concat("pattern_spans", random)).alias("spans"), "body")
+    return frame.withColumn("spans", F.sort_array(F.concat("pattern_spans", random)))
 
 
 def written(spans: str) -> Column:
@@ -127,3 +128,11 @@ def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
             .otherwise(F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(mask)))
             .alias("out")),
         lambda a: F.concat(a["out"], rest(a)))
+
+
+def without_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, text: str = "text") -> DataFrame:
+    """``docs`` with every secret in ``text`` masked."""
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    found = _with_spans(docs.select(row, F.coalesce(F.col(text), F.lit("")).alias("body")), allowed)
+    clean = F.when(F.size("spans") > 0, masked(F.col("body"), F.col("spans"))).otherwise(F.col("row")[text])
+    return found.select(*(clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

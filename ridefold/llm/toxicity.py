@@ -205,7 +205,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_documents: int = 800
     known = labels.where(f"toxic in (0, 1) and `{key}` is not null").select(F.col(key).alias("_key"), "toxic")
     pick = lambda kind: known.where(F.col("toxic") == kind).orderBy(F.xxhash64("_key"), "_key").limit(max_documents // 2)
     chosen = F.broadcast(pick(0).union(pick(1)))  # at most max_documents pairs of numbers
-    sample = _bucket_rows(docs.join(chosen, F.col(key) == F.col("_key")).select("toxic", text), text).toArrow()
+    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    sample = _bucket_rows(texts.join(chosen, "_key"), "_text").toArrow()
     toxic = sample.column(0).to_numpy().astype(np.float32)
     net = None
     if 0 < toxic.sum() < len(toxic):
