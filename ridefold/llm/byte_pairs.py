@@ -1,6 +1,6 @@
 """Byte-level BPE by replaying the merges over a whole corpus at once.
 
-The texts of a batch are cut into distinct words. An inverted index from the
+The texts of a task are cut into distinct words. An inverted index from the
 rank of a token pair to the places where the pair stands then applies one merge
 after the other, in rank order, to all words together; only the pairs next to
 a merged one are looked up anew. Documents are put together from their words.
@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridefold.llm.word_hashes import grouped
+
 #: Contractions, letters, digits and other signs, each with a leading space, then white space.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -146,15 +148,22 @@ class MergeTable:
             yield tokens[_spread(starts[chunks], counts[chunks])]
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key`` and ``token_ids`` (little-endian unsigned 32-bit numbers) of every whole text."""
+def encode(docs: DataFrame, ranks_path: str, corpus_size: int = 8_000_000, text: str = "text",
+           key: str = "doc_id") -> DataFrame:
+    """``key`` and ``token_ids`` (little-endian unsigned 32-bit numbers) of every whole text.
+
+    Merges are replayed over about ``corpus_size`` characters at a time, which bounds a task's memory.
+    """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = MergeTable(ranks.value)
         for batch in batches:
-            ids = [x.tobytes() for x in table.encode([t or "" for t in batch.column(1).to_pylist()])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[key, "token_ids"])
+            at = 0
+            for group in grouped((t.as_py() or "" for t in batch.column(1)), corpus_size):
+                ids = pa.array([x.tobytes() for x in table.encode(group)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(group)), ids], names=[key, "token_ids"])
+                at += len(group)
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, F.col(text)).mapInArrow(run, f"`{key}` {kind}, token_ids binary")
@@ -166,7 +175,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: token for token, rank in ranks.value.items()}.__getitem__
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
             ids = batch.column(batch.schema.get_field_index("token_ids"))
             texts = [b"".join(map(token, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in ids]
             yield pa.RecordBatch.from_arrays(

@@ -12,8 +12,8 @@ _LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 _FACTOR = 0x9E3779B97F4A7C15
 
 
-def grouped(texts: Iterable[bytes], size: int = 1 << 20) -> Iterator[list[bytes]]:
-    """The texts in groups of about ``size`` bytes; a longer text is a group of its own."""
+def grouped[Text: (bytes, str)](texts: Iterable[Text], size: int = 1 << 20) -> Iterator[list[Text]]:
+    """The texts in groups of about ``size`` bytes or characters; a longer text is a group of its own."""
     group, n = [], 0
     for text in texts:
         if group and n + len(text) > size:
