@@ -78,27 +78,32 @@ def _edges(order: int, shards: int) -> list[int]:
 
 
 def score_documents(docs: DataFrame, is_training: Column, order: int = 2, prior: float = 50.0,
-                    shard_ngrams: int = 4_000_000, text: str = "text", key: str = "doc_id") -> DataFrame:
+                    shard_ngrams: int = 4_000_000, chunk_bytes: int = 16 << 20, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (single words) and
     ``score`` (the n-gram model), as log10 of the probability of every whole text.
 
-    Counts come from the documents where ``is_training`` holds.
+    Counts come from the documents where ``is_training`` holds. Tasks work on about
+    ``chunk_bytes`` of text or ``shard_ngrams`` tokens' share of the model at a time.
     """
     kind = docs.schema[key].dataType.simpleString()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for i, batch in enumerate(batches):
-            tokens, sizes = _tokens([t.as_py() or b"" for t in batch.column(2)])
-            words, where, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-            by_count = np.argsort(-counts, kind="stable")  # small numbers for frequent words
-            place = np.empty(len(words), np.uint32)
-            place[by_count] = np.arange(len(words), dtype=np.uint32)
-            lists = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([(TaskContext.get().partitionId() << 32) + i]), lists(batch.column(0)),
-                 lists(batch.column(1)), lists(pa.array(sizes)), pa.array([_shrunk(words[by_count])]),
-                 pa.array([_shrunk(place[where])]), pa.array([len(tokens)])],
-                names=["chunk", "keys", "training", "sizes", "words", "tokens", "n"])
+        number = TaskContext.get().partitionId() << 32
+        lists = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+        for batch in batches:
+            at = 0
+            for texts in grouped((t.as_py() or b"" for t in batch.column(2)), chunk_bytes):
+                tokens, sizes = _tokens(texts)
+                words, where, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+                by_count = np.argsort(-counts, kind="stable")  # small numbers for frequent words
+                place = np.empty(len(words), np.uint32)
+                place[by_count] = np.arange(len(words), dtype=np.uint32)
+                own = [lists(batch.column(i).slice(at, len(texts))) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number]), *own, lists(pa.array(sizes)), pa.array([_shrunk(words[by_count])]),
+                     pa.array([_shrunk(place[where])]), pa.array([len(tokens)])],
+                    names=["chunk", "keys", "training", "sizes", "words", "tokens", "n"])
+                at, number = at + len(texts), number + 1
 
     chunks = stored(docs.select(key, F.coalesce(is_training, F.lit(False)).alias("training"),
                                 F.col(text).cast("binary"))
