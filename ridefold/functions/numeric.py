@@ -1,10 +1,11 @@
 """Exact money arithmetic and half-up rounding.
 
 Summing doubles makes the result depend on partitioning: a half cent can round
-either way depending on the order in which partial sums meet. Fares are
-therefore summed as decimals (exact and associative), and only the rounded
-result is turned back into a double. ``decimal(18,6)`` keeps Spark on its fast
-64-bit decimal path while holding any fare or distance to six places.
+either way depending on the order in which partial sums meet. Amounts are
+therefore summed as decimals with six places (exact and associative), ratios are
+rounded by whole-number division, and only the result is turned back into a
+double. NaN and infinite amounts count as missing. A finite amount or total too
+large for the decimal types (10^22 and 10^26) raises an error; none is left out.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,6)"
+MONEY = "decimal(28,6)"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +22,8 @@ def _col(c: Column | str) -> Column:
 
 def money(c: Column | str) -> Column:
     """A double as an exact decimal; NaN and infinities become NULL."""
-    return _col(c).try_cast(MONEY)
+    value = _col(c).cast("double")
+    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value).cast(MONEY)
 
 
 def exact_sum(c: Column | str) -> Column:
@@ -30,9 +32,9 @@ def exact_sum(c: Column | str) -> Column:
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Aggregate: exact decimal mean (sum / count of non-NULL values)."""
+    """Aggregate: mean of the non-NULL values, rounded half up to 2 places."""
     m = money(c)
-    return F.try_divide(F.sum(m), F.count(m).cast("decimal(20,0)"))
+    return ratio2(F.sum(m), F.count(m), scale=6)
 
 
 def round2(c: Column | str) -> Column:
@@ -42,23 +44,18 @@ def round2(c: Column | str) -> Column:
 
 
 def pct(num: Column | str, den: Column | str, scale: int = 0) -> Column:
-    """``round(num / den * 100, 2)`` half up, computed in decimals; NULL when
-    ``den`` is NULL or 0.
-
-    ``scale`` is the number of decimal places the inputs carry (0 for counts, 2
-    for rounded money, 6 for exact sums). Casting both sides to
-    ``decimal(20, scale)`` keeps the quotient exact to at least 14 places, so
-    the final half-up rounding is not thrown off by an earlier one.
-    """
+    """``round(num / den * 100, 2)`` half up; see ``ratio2``."""
     return ratio2(num, den, scale, factor=100)
 
 
 def ratio2(num: Column | str, den: Column | str, scale: int = 0, factor: int = 1) -> Column:
-    """``round(num / den * factor, 2)`` half up in decimals; NULL when ``den``
-    is NULL or 0. See ``pct`` for ``scale``."""
-    t = f"decimal(20,{scale})"
-    n = _col(num).cast(t)
-    d = _col(den).cast(t)
-    if factor != 1:
-        n = n * F.lit(factor)
-    return F.round(F.try_divide(n, d), 2).cast("double")
+    """``round(num / den * factor, 2)`` half up, exactly; NULL when ``den`` is NULL or 0.
+
+    ``scale`` is the number of decimal places the inputs carry (0 for counts, 2
+    for rounded money, 6 for exact sums).
+    """
+    whole = lambda c: (_col(c).cast(f"decimal(38,{scale})") * F.lit(10 ** scale)).cast("decimal(38,0)")
+    n, d = whole(num), F.abs(whole(den))
+    hundredths = F.call_function("div", F.abs(n) * F.lit(200 * factor) + d, d * F.lit(2))
+    sign = F.when((n < 0) != (_col(den) < 0), -1).otherwise(1)
+    return F.when(d != 0, (sign * hundredths).cast("decimal(20,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("double")

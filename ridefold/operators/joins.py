@@ -12,12 +12,14 @@ SALT_BUCKETS = 64
 
 
 def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str,
-                        hot_keys: Sequence[object] = (), salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                        hot_keys: Sequence[object] | None = None, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """``fact LEFT JOIN dim USING (key)`` for a dimension with unique keys.
 
-    The fact row count never changes. A hash-partitioned join sends all rows
-    of one key value to one task, which is a problem for two kinds of rows;
-    both are handled inside a single equi-join on (key, salt, null flag):
+    The fact row count never changes. Without ``hot_keys`` this is a plain join,
+    which Spark leaves out of plans that read no column of ``dim``, and whose large
+    partitions it splits at run time. With them (an empty list will do), rows that a
+    hash-partitioned join would send to one task are spread from the start,
+    inside a single equi-join on (key, salt, null flag):
 
     * NULL keys can never match. They are flagged so they meet no dimension
       row, and their join key is replaced by a hash of the row, so they spread
@@ -33,6 +35,8 @@ def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str,
     after a lost executor routes every row exactly as before. Spark still
     chooses broadcast or sort-merge from the dimension's size.
     """
+    if hot_keys is None:
+        return fact.join(dim, key, "left").select(*fact.columns, *(c for c in dim.columns if c != key))
     hot = list(hot_keys)
     k = F.col(key)
     key_type = fact.schema[key].dataType

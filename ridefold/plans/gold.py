@@ -45,15 +45,14 @@ def prepare_dimension(dim: DataFrame, renames: dict[str, str]) -> DataFrame:
 
 
 def trips_enriched(trips: DataFrame, riders: DataFrame, drivers: DataFrame,
-                   hot_riders: Sequence[object] = (),
-                   hot_drivers: Sequence[object] = ()) -> DataFrame:
+                   hot_riders: Sequence[object] | None = None,
+                   hot_drivers: Sequence[object] | None = None) -> DataFrame:
     """Each current trip with its rider and driver attributes and Trip_Date.
 
     Left joins keep every trip (unknown or NULL keys give NULL attributes);
     dimension keys are unique, so the row count never changes. ``hot_riders``
-    and ``hot_drivers`` name keys that hold a large share of the trips; their
-    rows join against a broadcast of just those keys (see
-    ``left_join_dimension``).
+    and ``hot_drivers`` name keys that hold a large share of the trips; they and
+    NULL keys are then spread over many tasks (see ``left_join_dimension``).
     """
     r = prepare_dimension(riders, RIDER_RENAMES)
     d = prepare_dimension(drivers, DRIVER_RENAMES)
