@@ -60,7 +60,7 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right, left["Trip_ID"].eqNullSafe(right["Trip_ID"]), how)
 
 
-def _date_in(dates: list):
+def date_in(dates: list):
     """Predicate on Trip_Date for a list of dates that may include NULL; on
     the partition column it prunes whole partitions."""
     real = [d for d in dates if d is not None]
@@ -117,7 +117,7 @@ class PartitionedTrips:
         homes = [r["Trip_Date"] for r in
                  _null_safe_keys(stored.select("Trip_ID", "Trip_Date"), keys, "left_semi")
                  .select("Trip_Date").distinct().collect()]  # bounded by the number of dates
-        old = _null_safe_keys(stored.where(_date_in(homes)), keys, "left_semi")
+        old = _null_safe_keys(stored.where(date_in(homes)), keys, "left_semi")
         winners = latest_per_key(old.select(*TRIP_COLUMNS).unionByName(incoming), ["Trip_ID"],
                                  silver.trip_version_order())
         # Rows that differ from what is stored (new keys included), with the
@@ -153,7 +153,7 @@ class PartitionedTrips:
                 if r["_was_stored"]:
                     sizes[r["_old_date"]] -= r["count"]
             changed_keys = diff.select("Trip_ID")
-            kept = _null_safe_keys(stored.where(_date_in(touched)), changed_keys, "left_anti")
+            kept = _null_safe_keys(stored.where(date_in(touched)), changed_keys, "left_anti")
             fresh = diff.select(*TRIP_COLUMNS, "Trip_Date")
             self.lake.replace_partitions(kept.unionByName(fresh), self.layer, self.table,
                                          "Trip_Date", touched, counts=sizes)
@@ -192,7 +192,7 @@ def refresh_daily_report(lake: Lakehouse, trips: PartitionedTrips, touched: list
     """
     if not touched:
         return
-    rows = cancellation_rows(trips.read().where(_date_in(touched)))
+    rows = cancellation_rows(trips.read().where(date_in(touched)))
     # A date has exactly one report row while it has stored trips; the trips
     # table's partition sizes in the commit log say which dates do.
     live = lake.live_partitions(trips.layer, trips.table)
@@ -221,25 +221,42 @@ BATCH_LOG = T.StructType([
 ])
 
 
+def files_by_day(trip_versions: DataFrame) -> dict[int, list[str]]:
+    """The names of the delivered files of each batch day (bounded by the number of files)."""
+    files: dict[int, list[str]] = {}
+    for r in trip_versions.select("File_Name", batch_day("File_Name").alias("d")).distinct().collect():
+        files.setdefault(r["d"], []).append(r["File_Name"])
+    if None in files:
+        raise ValueError(f"file names without a batch day: {sorted(map(str, files[None]))[:5]}")
+    return files
+
+
 def run_batches(lake: Lakehouse, trip_versions: DataFrame, days: list[int],
-                gold_refresh=None, daily_report: bool = False) -> list[BatchResult]:
+                gold_refresh=None, daily_report: bool = False,
+                first_arrival: dt.date = FIRST_ARRIVAL) -> list[BatchResult]:
     """Apply the given batch days in the given order.
 
-    Each batch is appended to bronze (Load_Date = its arrival date), only its
-    rows are standardized and upserted into the partitioned silver table, then
-    optional gold refreshes run: ``gold_refresh(lake, trips)`` and the
-    touched-dates refresh of the daily cancellation report.
+    Each batch is appended to bronze (Load_Date = its arrival date, counted from
+    ``first_arrival`` for day 1), only its rows are standardized and upserted into
+    the partitioned silver table, then optional gold refreshes run:
+    ``gold_refresh(lake, trips)`` and the touched-dates refresh of the daily
+    cancellation report. Files that bronze already has are not appended again; their
+    upsert is repeated, which changes nothing unless an earlier run stopped before it.
     """
     trips = PartitionedTrips(lake)
+    files = files_by_day(trip_versions)
     results = []
     for d in days:
-        rows = trip_versions.where(batch_day("File_Name") == d)
-        arrival = FIRST_ARRIVAL + dt.timedelta(days=d - 1)
-        commits = lake.append(rows.withColumn("Load_Date", F.lit(arrival)), "bronze", "trips_raw",
-                              segment_by="File_Name")
-        loaded = sum(c.rows for c in commits)
-        segment = next(c.path for c in commits if c.path)
-        batch = lake.spark.read.parquet(segment)
+        # A filter on whole names reaches the Parquet scan.
+        batch = trip_versions.where(F.col("File_Name").isin(files[d]))
+        known = lake.loaded_sources("bronze", "trips_raw")
+        fresh = [name for name in files[d] if name not in known]
+        loaded = 0
+        if fresh:
+            arrival = first_arrival + dt.timedelta(days=d - 1)
+            commits = lake.append(batch.where(F.col("File_Name").isin(fresh)).withColumn("Load_Date", F.lit(arrival)),
+                                  "bronze", "trips_raw", segment_by="File_Name")
+            loaded = sum(c.rows for c in commits)
         inserted, updated, touched = trips.apply(silver.trips_standardized(batch))
         if daily_report:
             refresh_daily_report(lake, trips, touched)

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridefold.operators.heavy_hitters import heavy_keys
 from ridefold.plans import gold, reports, silver
 from ridefold.schemas import (
     DRIVERS_FILE,
@@ -52,13 +51,6 @@ BRONZE_TABLES = ("riders_raw", "drivers_raw", "trips_raw")
 SILVER_TABLES = ("riders_clean", "drivers_clean", "trips_clean")
 GOLD_TABLES = ("trips_enriched", *REPORT_NAMES)
 
-# A rider or driver holding at least this share of trips is joined through
-# the broadcast path of ``left_join_dimension``.
-HOT_KEY_SHARE = 0.01
-# A clean dimension with at most this many rows (counted in the commit log)
-# is broadcast whole; larger ones are joined by shuffle with hot keys split.
-BROADCAST_DIMENSION_ROWS = 2_000_000
-
 CommitHook = Callable[[str, str], None]
 
 
@@ -198,7 +190,7 @@ def silver_from_bronze(lake: Lakehouse, after_commit: CommitHook | None = None)
 # --- gold -----------------------------------------------------------------
 
 def gold_refresh(lake: Lakehouse, after_commit: CommitHook | None = None,
-                 hot_key_share: float = HOT_KEY_SHARE, parallelism: int = 8) -> DataFrame:
+                 parallelism: int = 8) -> DataFrame:
     """Build the wide table once, then every report from that materialised
     table; skip tables already built from the same input.
 
@@ -213,16 +205,8 @@ def gold_refresh(lake: Lakehouse, after_commit: CommitHook | None = None,
     wide_c = lake.latest("gold", "trips_enriched")
     if wide_c is None or wide_c.source != mark:
         trips = lake.read("silver", "trips_clean")
-        dims = {}
-        for table, key in (("riders_clean", "Rider_ID"), ("drivers_clean", "Driver_ID")):
-            dim = lake.read("silver", table)
-            if lake.row_count("silver", table) <= BROADCAST_DIMENSION_ROWS:
-                # Size proven by the commit log: ship it whole to every task.
-                dims[table] = (F.broadcast(dim), ())
-            else:
-                dims[table] = (dim, heavy_keys(trips, key, hot_key_share))
-        (riders, hot_riders), (drivers, hot_drivers) = dims["riders_clean"], dims["drivers_clean"]
-        wide = gold.trips_enriched(trips, riders, drivers, hot_riders=hot_riders, hot_drivers=hot_drivers)
+        wide = gold.trips_enriched(trips, lake.read("silver", "riders_clean"), lake.read("silver", "drivers_clean"),
+                                   hot_riders=(), hot_drivers=())
         wide_c = lake.overwrite(wide, "gold", "trips_enriched", source=mark)
         _notify(after_commit, "gold", "trips_enriched")
     wide_mark = f"wide:{wide_c.seq}"
