@@ -32,6 +32,12 @@ def _table(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def _products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray, step: int = 1 << 15) -> np.ndarray:
+    """The inner product of ``a[i]`` and ``b[j]`` for each pair, a few pairs at a time."""
+    parts = [np.einsum("ij,ij->i", a[i[at:at + step]], b[j[at:at + step]]) for at in range(0, len(i), step)]
+    return np.concatenate(parts) if parts else np.empty(0, a.dtype)
+
+
 class _Best:
     """The best scores seen so far of each query, highest first, ties by key."""
 
@@ -54,7 +60,7 @@ class _Best:
 
 
 def search_tier(query_keys: np.ndarray, queries: np.ndarray, keys: np.ndarray, vectors: np.ndarray,
-                rotation: np.ndarray, k: int, floor: np.ndarray, rows: int = 2048) -> _Best:
+                rotation: np.ndarray, k: int, floor: np.ndarray, rows: int = 512) -> _Best:
     """The best ``k`` of ``vectors`` for each query, except those that score below ``floor``."""
     best = _Best(len(queries), k)
     length = np.linalg.norm(vectors.astype(np.float64), axis=1)
@@ -78,12 +84,12 @@ def search_tier(query_keys: np.ndarray, queries: np.ndarray, keys: np.ndarray, v
         i, j = np.nonzero(sums + np.outer(q_rest[0][live], rest(rotated, cuts[0])) >= limit[live, None])
         sums, i = sums[i, j], live[i]
         for before, cut, q_left in zip(cuts, cuts[1:], q_rest[1:]):
-            sums = sums + np.einsum("ij,ij->i", q_rotated[i, before:cut], rotated[j, before:cut])
+            sums = sums + _products(q_rotated[:, before:cut], i, rotated[:, before:cut], j)
             near = sums + q_left[i] * rest(rotated, cut)[j] >= limit[i]
             sums, i, j = sums[near], i[near], j[near]
         other = query_keys[i] != keys[at + j]
         i, j = i[other], j[other]
-        best.add(i, np.einsum("ij,ij->i", queries[i], part[j]), keys[at + j])
+        best.add(i, _products(queries, i, part, j), keys[at + j])
     return best
 
 
