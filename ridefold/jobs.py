@@ -8,13 +8,22 @@ prunes columns and pushes filters all the way down to the Parquet readers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridefold.functions import batch_day
 from ridefold.plans import analytics, approx, feed, gold, incremental, layers, model, reports, silver
 from ridefold.session import new_run_dir, pin_utc
-from ridefold.sources.lakehouse import Lakehouse
 from ridefold.sources.raw import read_drivers, read_riders, read_trip_versions
+from ridefold.sources.tables import LayerTables
+
+
+def new_tables(spark: SparkSession, name: str) -> LayerTables:
+    """A set of layers of its own for one run, under the shared work folder."""
+    pin_utc(spark)
+    return LayerTables(spark, f"{name}_{uuid.uuid4().hex[:8]}_", new_run_dir(spark, name))
 
 
 def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +63,14 @@ def trips_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- gold ---------------------------------------------------------------
 
-def trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide table: current trips with rider and driver attributes and Trip_Date."""
-    return gold.trips_enriched(trips_clean(spark, data_dir),
+def trips_enriched(spark: SparkSession, data_dir: str, trip_versions: DataFrame | None = None) -> DataFrame:
+    """Wide table: current trips with rider and driver attributes and Trip_Date.
+
+    ``trip_versions`` replaces the stored change log, for example by a part of it.
+    """
+    trips = trips_clean(spark, data_dir) if trip_versions is None else silver.trips_clean(
+        silver.trips_standardized(trip_versions))
+    return gold.trips_enriched(trips,
                                riders_clean(spark, data_dir),
                                drivers_clean(spark, data_dir))
 
@@ -150,15 +164,17 @@ def fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality profile per delivered daily file."""
-    pin_utc(spark)
-    return feed.feed_quality_by_file(read_trip_versions(spark, data_dir))
+    """Quality profile per delivered daily file, stored as ``bronze.trip_file_quality``."""
+    tables = new_tables(spark, "quality")
+    tables.replace(feed.feed_quality_by_file(read_trip_versions(spark, data_dir)), "bronze", "trip_file_quality")
+    return tables.read("bronze", "trip_file_quality")
 
 
 def trip_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined trip versions with the reason each fails."""
-    pin_utc(spark)
-    return feed.trip_feed_validation(read_trip_versions(spark, data_dir))
+    """Trip versions that fail validation with the reason, stored as ``bronze.trips_quarantine``."""
+    tables = new_tables(spark, "validation")
+    tables.replace(feed.trip_feed_validation(read_trip_versions(spark, data_dir)), "bronze", "trips_quarantine")
+    return tables.read("bronze", "trips_quarantine")
 
 
 def late_arrival_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,11 +202,14 @@ def trip_changes_in_batch(spark: SparkSession, data_dir: str, day: int = AS_OF_D
 
 def trips_upsert_unconditional(spark: SparkSession, data_dir: str, split_day: int = AS_OF_DAY) -> DataFrame:
     """Merge batches after ``split_day`` into the state at ``split_day`` with
-    update-all semantics (the incoming latest version always wins)."""
+    update-all semantics (the incoming latest version always wins); the result is
+    stored as a silver trips table."""
     std = _standardized(spark, data_dir)
     day = batch_day("File_Name")
     target = silver.trips_latest(std.where(day <= split_day))
-    return silver.trips_merge_unconditional(target, std.where(day > split_day))
+    tables = new_tables(spark, "merge")
+    tables.replace(silver.trips_merge_unconditional(target, std.where(day > split_day)), "silver", "trips_clean")
+    return tables.read("silver", "trips_clean")
 
 
 def dimension_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,28 +237,45 @@ def idle_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- persisted layers ----------------------------------------------------
 
-def _new_lake(spark: SparkSession, name: str) -> Lakehouse:
-    return Lakehouse(spark, new_run_dir(spark, name))
+def _load_bronze(spark: SparkSession, data_dir: str, name: str) -> LayerTables:
+    """New layers whose bronze tables hold the raw tables as they are."""
+    tables = new_tables(spark, name)
+    tables.replace(read_riders(spark, data_dir), "bronze", "riders_raw")
+    tables.replace(read_drivers(spark, data_dir), "bronze", "drivers_raw")
+    return tables
+
+
+def _load_trips(tables: LayerTables, trip_versions: DataFrame) -> None:
+    incremental.append_trip_files(tables, trip_versions.withColumn("Load_Date", F.current_date()))
 
 
 def silver_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver job with the raw tables standing in for bronze: rebuild both
-    clean dimensions, create the trips table if missing and upsert every trip
-    version into it; returns the three silver table sizes."""
-    pin_utc(spark)
-    lake = _new_lake(spark, "silver")
-    return layers.silver_refresh(lake, read_riders(spark, data_dir), read_drivers(spark, data_dir),
-                                 read_trip_versions(spark, data_dir), source="raw")
+    """Silver job with the raw tables as bronze: rebuild both clean dimensions and
+    upsert every trip version into current trips; returns the three silver table sizes."""
+    tables = _load_bronze(spark, data_dir, "silver")
+    _load_trips(tables, read_trip_versions(spark, data_dir))
+    layers.silver_refresh(tables)
+    return layers.table_sizes(tables, "silver").drop("Layer")
 
 
 def gold_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold job over freshly built silver tables: the wide table once, then
     all eighteen reports from it; returns the nineteen gold table sizes."""
-    pin_utc(spark)
-    lake = _new_lake(spark, "gold")
-    layers.silver_refresh(lake, read_riders(spark, data_dir), read_drivers(spark, data_dir),
-                          read_trip_versions(spark, data_dir), source="raw")
-    return layers.gold_refresh(lake)
+    tables = _load_bronze(spark, data_dir, "gold")
+    _load_trips(tables, read_trip_versions(spark, data_dir))
+    layers.gold_refresh(tables, layers.silver_refresh(tables))
+    return layers.table_sizes(tables, "gold").drop("Layer")
+
+
+def export_saved_reports(spark: SparkSession, data_dir: str, last_day: int = AS_OF_DAY) -> DataFrame:
+    """Export the reports as saved after batch day ``last_day``, though silver has
+    since taken all later batches; returns the manifest."""
+    tables, feed_rows = _load_bronze(spark, data_dir, "saved"), read_trip_versions(spark, data_dir)
+    _load_trips(tables, feed_rows.where(batch_day("File_Name") <= last_day))
+    layers.gold_refresh(tables, layers.silver_refresh(tables))
+    _load_trips(tables, feed_rows.where(batch_day("File_Name") > last_day))
+    layers.silver_refresh(tables)
+    return layers.export_reports(spark, layers.saved_reports(tables), new_run_dir(spark, "export"))
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,47 +292,37 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- batch-at-a-time ----------------------------------------------------
 
-def _incremental_lake(spark: SparkSession, data_dir: str, name: str):
-    pin_utc(spark)
-    lake = _new_lake(spark, name)
-    lake.create_layers()
-    lake.overwrite(silver.riders_clean(read_riders(spark, data_dir)), "silver", "riders_clean")
-    lake.overwrite(silver.drivers_clean(read_drivers(spark, data_dir)), "silver", "drivers_clean")
-    return lake, read_trip_versions(spark, data_dir)
-
-
 def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the trip feed one daily batch at a time (append to bronze,
-    clean only the batch, guarded upsert into date-partitioned silver,
-    refresh the wide table and all reports); returns the batch log."""
-    lake, tv = _incremental_lake(spark, data_dir, "incremental")
-    results = incremental.run_batches(lake, tv, incremental.batch_days(tv),
-                                      gold_refresh=lambda lk, _trips: layers.gold_refresh(lk))
-    return incremental.batch_log(spark, results)
+    """Process the trip feed one daily batch at a time (add to bronze, clean only
+    the batch, guarded upsert into silver, refresh the wide table's touched dates
+    and all reports); returns the batch log."""
+    tables = _load_bronze(spark, data_dir, "incremental")
+    layers.refresh_dimensions(tables, read_riders(spark, data_dir), read_drivers(spark, data_dir))
+    return incremental.batch_log(spark, incremental.run_batches(tables, read_trip_versions(spark, data_dir),
+                                                                gold_refresh=layers.gold_refresh))
 
 
 def out_of_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply daily batches newest first; the end state equals current trips."""
-    lake, tv = _incremental_lake(spark, data_dir, "reverse")
-    incremental.run_batches(lake, tv, list(reversed(incremental.batch_days(tv))))
-    return incremental.PartitionedTrips(lake).current()
+    tables, feed_rows = new_tables(spark, "reverse"), read_trip_versions(spark, data_dir)
+    incremental.run_batches(tables, feed_rows, days=list(incremental.files_by_day(feed_rows))[::-1])
+    return tables.read("silver", "trips_clean")
 
 
 def trips_clean_by_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver trips kept partitioned by trip date, each batch rewriting only
     the dates it touches; returns the stored partitions and their row counts."""
-    lake, tv = _incremental_lake(spark, data_dir, "partitions")
-    incremental.run_batches(lake, tv, incremental.batch_days(tv))
-    parts = incremental.PartitionedTrips(lake).partition_counts()
-    return spark.createDataFrame(parts, "Trip_Date date, Trip_Count bigint")
+    tables = new_tables(spark, "partitions")
+    incremental.run_batches(tables, read_trip_versions(spark, data_dir))
+    return incremental.CurrentTrips(tables).read().groupBy("Trip_Date").agg(F.count(F.lit(1)).alias("Trip_Count"))
 
 
 def daily_reports_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily cancellation report current by recomputing only the
     trip dates each batch touches; returns the stored report."""
-    lake, tv = _incremental_lake(spark, data_dir, "daily-report")
-    incremental.run_batches(lake, tv, incremental.batch_days(tv), daily_report=True)
-    return incremental.read_daily_report(lake)
+    tables = new_tables(spark, "daily")
+    incremental.run_batches(tables, read_trip_versions(spark, data_dir), daily_report=True)
+    return incremental.read_daily_report(tables)
 
 
 def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:

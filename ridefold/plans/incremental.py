@@ -1,19 +1,19 @@
 """Batch-at-a-time processing of the trip change log.
 
-The silver trips table is stored partitioned by trip date. Applying a daily
-batch touches only the trips the batch delivers:
+Current trips are stored by trip date in ``silver.trips_by_date``; the view
+``silver.trips_clean`` shows them without that column. Applying a daily batch
+touches only the trips that it delivers:
 
 1. reduce the batch to its newest version per trip;
-2. find those trips' stored rows (a null-safe semi join on Trip_ID that reads
-   only the key and date columns of the stored table to locate them);
+2. find those trips' stored rows, first by key and date alone;
 3. keep, per trip, the greater of stored and incoming version (the version
    guard), and from that the rows that actually change;
 4. rewrite only the dates those rows leave or enter; a date left empty is
    dropped from the table.
 
-The cost of a batch is therefore proportional to the batch and the dates it
-touches, not to the whole history, and the end state is the same whatever
-order batches arrive in.
+The cost of a batch therefore grows with the batch and the dates it touches, not
+with the whole history, and the end state is the same in whatever order batches
+arrive.
 """
 
 from __future__ import annotations
@@ -21,204 +21,177 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridefold.functions import batch_day, pct, trip_date
+from ridefold.functions import batch_day, trip_date
 from ridefold.operators import latest_per_key
-from ridefold.plans import silver
-from ridefold.schemas import CANCELLED, TRIPS_CLEAN
+from ridefold.plans import reports, silver
+from ridefold.schemas import TRIP_VERSIONS, TRIPS_CLEAN
 from ridefold.session import checkpoint_root
-from ridefold.sources.lakehouse import Lakehouse
+from ridefold.sources.tables import LayerTables
 
-TRIP_COLUMNS = [f.name for f in TRIPS_CLEAN.fields]
-# Compact the partitioned table once its live partitions span more folders.
-MAX_VERSION_FOLDERS = 32
+TRIP_COLUMNS = TRIPS_CLEAN.fieldNames()
 STORED_TRIPS = T.StructType(TRIPS_CLEAN.fields + [T.StructField("Trip_Date", T.DateType())])
+TRIPS_RAW = T.StructType(TRIP_VERSIONS.fields + [T.StructField("Load_Date", T.DateType())])
 FIRST_ARRIVAL = dt.date(2026, 6, 1)
 
 
+def date_in(dates: list) -> Column:
+    """Predicate on Trip_Date for a list of dates that may include NULL; on
+    the partition column it prunes whole partitions."""
+    cond = F.col("Trip_Date").isin([d for d in dates if d is not None])
+    return cond | F.col("Trip_Date").isNull() if None in dates else cond
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.join(keys.select(F.col("Trip_ID").alias("_key")), F.col("Trip_ID").eqNullSafe(F.col("_key")), how)
+
+
 @dataclass(frozen=True)
-class BatchResult:
-    batch_day: int
-    rows_loaded: int
+class TripChanges:
+    """What one update did to the stored trips.
+
+    ``rows`` has a row per changed trip: structs ``new`` and ``old``, NULL for
+    removed and inserted trips. ``before`` is the table version before the update.
+    """
+    rows: DataFrame
+    dates: list
     inserted: int
     updated: int
-    touched_dates: list
-    current: int
+    before: str
 
 
-def batch_days(trip_versions: DataFrame) -> list[int]:
-    """Distinct batch days present, ascending (one value per delivery day)."""
-    rows = (trip_versions.select(batch_day("File_Name").alias("d")).distinct()
-            .where(F.col("d").isNotNull()).orderBy("d").collect())
-    return [r["d"] for r in rows]
+class CurrentTrips:
+    """The current state of every trip, stored by trip date."""
 
+    layer, table = "silver", "trips_by_date"
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    return left.join(right, left["Trip_ID"].eqNullSafe(right["Trip_ID"]), how)
+    def __init__(self, tables: LayerTables):
+        self.tables = tables
+        tables.create(self.layer, self.table, STORED_TRIPS, partition_by="Trip_Date")
+        if not tables.exists("silver", "trips_clean"):
+            tables.spark.sql(f"CREATE VIEW {tables.name('silver', 'trips_clean')} AS SELECT {', '.join(TRIP_COLUMNS)} "
+                             f"FROM {tables.name(self.layer, self.table)}")
 
+    def read(self) -> DataFrame:
+        return self.tables.read(self.layer, self.table)
 
-def date_in(dates: list):
-    """Predicate on Trip_Date for a list of dates that may include NULL; on
-    the partition column it prunes whole partitions."""
-    real = [d for d in dates if d is not None]
-    cond = F.col("Trip_Date").isin(real) if real else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("Trip_Date").isNull()
-    return cond
+    def current(self) -> DataFrame:
+        return self.tables.read("silver", "trips_clean")
+
+    def _stored(self, keys: DataFrame) -> DataFrame:
+        """Stored rows of the trips in ``keys``: their dates are found by a scan of
+        two columns, then whole rows are read from these dates alone."""
+        homes = [r["Trip_Date"] for r in _with_keys(self.read().select("Trip_ID", "Trip_Date"), keys)
+                 .select("Trip_Date").distinct().collect()]  # as many as there are dates
+        return _with_keys(self.read().where(date_in(homes)), keys)
+
+    def apply(self, standardized: DataFrame) -> TripChanges:
+        """Upsert trip versions; a stored trip is replaced only by a newer one."""
+        checkpoint_root(self.tables.spark)
+        incoming = silver.trips_latest(standardized).checkpoint()
+        old = self._stored(incoming.select("Trip_ID"))
+        newest = silver.trips_clean(incoming, old.select(*TRIP_COLUMNS))
+        return self._rewrite(old, newest)
+
+    def rebuild(self, keys: DataFrame, standardized: DataFrame) -> TripChanges:
+        """Rebuild the trips in ``keys`` from all their versions, ``standardized``;
+        those without any version go."""
+        checkpoint_root(self.tables.spark)
+        return self._rewrite(self._stored(keys), silver.trips_latest(_with_keys(standardized, keys)))
+
+    def _rewrite(self, old: DataFrame, new: DataFrame) -> TripChanges:
+        before = self.tables.version(self.layer, self.table)
+        new = new.withColumn("Trip_Date", trip_date("Trip_Start_Time"))
+        side = lambda df, name: df.select(F.col("Trip_ID").alias(f"{name}_id"),
+                                          F.struct(*STORED_TRIPS.fieldNames()).alias(name))
+        # Checkpointed: this batch-sized result is used several times below.
+        changed = (side(new, "new").join(side(old, "old"), F.col("new_id").eqNullSafe(F.col("old_id")), "full")
+                   .where(~F.col("new").eqNullSafe(F.col("old")))
+                   .select("new", "old").checkpoint())
+        # At most one row per pair of dates.
+        moves = (changed.groupBy(F.col("new").isNotNull().alias("is_new"), F.col("old").isNotNull().alias("is_old"),
+                                 F.col("new.Trip_Date").alias("to"), F.col("old.Trip_Date").alias("from"))
+                 .count().collect())
+        entered = {r["to"] for r in moves if r["is_new"]}
+        left = {r["from"] for r in moves if r["is_old"]} - entered
+        dates = [*entered, *left]
+        if dates:
+            ids = changed.select(F.coalesce("new.Trip_ID", "old.Trip_ID").alias("Trip_ID"))
+            kept = _with_keys(self.read().where(date_in(dates)), ids, "left_anti")
+            still = {r["Trip_Date"] for r in kept.where(date_in(list(left))).select("Trip_Date").distinct().collect()} \
+                if left else set()
+            rows = kept.unionByName(changed.where("new is not null").select("new.*").distinct())
+            self.tables.replace_partitions(rows, self.layer, self.table, emptied=left - still)
+        count = lambda was: sum(r["count"] for r in moves if r["is_new"] and r["is_old"] == was)
+        return TripChanges(changed, dates, count(False), count(True), before)
+
+
+# --- bronze trips -----------------------------------------------------------
+
+def append_trip_files(tables: LayerTables, rows: DataFrame) -> None:
+    """Add whole daily files to ``bronze.trips_raw``, which is stored by file name:
+    a file that comes again replaces itself."""
+    tables.create("bronze", "trips_raw", TRIPS_RAW, partition_by="File_Name")
+    tables.replace_partitions(rows, "bronze", "trips_raw")
+
+
+def read_trips_raw(tables: LayerTables) -> DataFrame:
+    """The bronze trips, columns in delivery order."""
+    return tables.read("bronze", "trips_raw").select(*TRIPS_RAW.fieldNames())
+
+
+def apply_new_files(tables: LayerTables) -> TripChanges | None:
+    """Upsert the bronze files that silver hasn't taken yet; None if there are none.
+
+    ``silver.applied_files`` lists the files taken. A run that stops before it is
+    written takes its files again, which changes nothing.
+    """
+    trips = CurrentTrips(tables)
+    tables.create("silver", "applied_files", T.StructType([T.StructField("File_Name", T.StringType())]))
+    done = {r["File_Name"] for r in tables.read("silver", "applied_files").collect()}  # one row per daily file
+    names = sorted(tables.partitions("bronze", "trips_raw") - done)
+    if not names:
+        return None
+    changes = trips.apply(silver.trips_standardized(read_trips_raw(tables).where(F.col("File_Name").isin(names))))
+    tables.spark.createDataFrame([(n,) for n in names], "File_Name string").coalesce(1).write.insertInto(
+        tables.name("silver", "applied_files"))
+    return changes
 
 
-def _same_row(a: str, b: str):
-    cond = None
-    for c in TRIP_COLUMNS:
-        e = F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-        cond = e if cond is None else cond & e
-    return cond
+# --- date-keyed reports -----------------------------------------------------
 
+def refresh_by_date(tables: LayerTables, table: str, report, dates: list | None) -> None:
+    """Recompute the rows of a date-keyed gold report for ``dates`` (None: all dates).
 
-class PartitionedTrips:
-    """The silver trips table partitioned by Trip_Date inside a ``Lakehouse``."""
+    ``report`` makes it from stored trips. Dates that it has no row for lose theirs.
+    """
+    trips = CurrentTrips(tables)
+    if dates is None:
+        stored = tables.partitions("gold", table) | tables.partitions(trips.layer, trips.table)
+        dates = [d and dt.date.fromisoformat(d) for d in stored]
+    rows = report(trips.read().where(date_in(dates)))
+    tables.create("gold", table, rows.schema, partition_by="Trip_Date")
+    found = rows.collect()  # one row per date
+    tables.replace_partitions(tables.spark.createDataFrame(found, rows.schema), "gold", table,
+                              emptied=set(dates) - {r["Trip_Date"] for r in found})
 
-    def __init__(self, lake: Lakehouse, layer: str = "silver", table: str = "trips_clean"):
-        self.lake, self.layer, self.table = lake, layer, table
-        # Rows the last ``apply`` changed, with their previous date, status and
-        # fare (checkpointed, batch-sized); lets consumers retract old values.
-        self.last_diff: DataFrame | None = None
 
-    def read(self) -> DataFrame:
-        df = self.lake.read(self.layer, self.table, STORED_TRIPS, partition_column="Trip_Date")
-        if df is None:
-            return self.lake.spark.createDataFrame([], STORED_TRIPS)
-        return df.withColumn("Trip_Date", F.col("Trip_Date").cast("date")).select(*TRIP_COLUMNS, "Trip_Date")
+DAILY_CANCELLATIONS = "daily_cancellation_rate"
 
-    def current(self) -> DataFrame:
-        return self.read().select(*TRIP_COLUMNS)
-
-    def partition_counts(self) -> list[tuple]:
-        """(Trip_Date, rows) of every live partition, from the commit log."""
-        out = []
-        for key, c in self.lake.live_partitions(self.layer, self.table).items():
-            out.append((None if key == "<null>" else dt.date.fromisoformat(key), c.rows))
-        return sorted(out, key=lambda r: (r[0] is not None, r[0]))
-
-    def row_count(self) -> int:
-        return self.lake.row_count(self.layer, self.table)
-
-    def apply(self, standardized_batch: DataFrame) -> tuple[int, int, list]:
-        """Upsert one batch; returns (inserted, updated, touched dates)."""
-        checkpoint_root(self.lake.spark)
-        incoming = silver.trips_latest(standardized_batch).checkpoint(eager=True)
-        stored = self.read()
-        keys = incoming.select("Trip_ID")
-        # Locate the batch's trips by scanning only the key and partition
-        # columns, then read full rows from just the dates that hold them.
-        homes = [r["Trip_Date"] for r in
-                 _null_safe_keys(stored.select("Trip_ID", "Trip_Date"), keys, "left_semi")
-                 .select("Trip_Date").distinct().collect()]  # bounded by the number of dates
-        old = _null_safe_keys(stored.where(date_in(homes)), keys, "left_semi")
-        winners = latest_per_key(old.select(*TRIP_COLUMNS).unionByName(incoming), ["Trip_ID"],
-                                 silver.trip_version_order())
-        # Rows that differ from what is stored (new keys included), with the
-        # date they were stored under. Checkpointed to the shared folder: the
-        # batch-sized result is used several times below and its lineage (a
-        # join against the whole table) must not be recomputed.
-        o = old.alias("o")
-        w = winners.withColumn("Trip_Date", trip_date("Trip_Start_Time")).alias("w")
-        diff = (w.join(o, F.col("w.Trip_ID").eqNullSafe(F.col("o.Trip_ID")), "left")
-                .where(~F.coalesce(_same_row("w", "o"), F.lit(False)))
-                .select(*[F.col(f"w.{c}") for c in TRIP_COLUMNS], F.col("w.Trip_Date"),
-                        F.col("o.File_Name").isNotNull().alias("_was_stored"),
-                        F.col("o.Trip_Date").alias("_old_date"),
-                        F.col("o.Trip_Status").alias("_old_status"),
-                        F.col("o.Fare_Amount").alias("_old_fare"))
-                .checkpoint(eager=True))
-        self.last_diff = diff
-        # One small collect (bounded by dates x dates): how many changed rows
-        # move from which stored date to which new date. It yields the insert
-        # and update counts, the touched dates and the new partition sizes.
-        moves = diff.groupBy("Trip_Date", "_old_date", "_was_stored").count().collect()
-        inserted = sum(r["count"] for r in moves if not r["_was_stored"])
-        updated = sum(r["count"] for r in moves if r["_was_stored"])
-        touched = sorted({r["Trip_Date"] for r in moves}
-                         | {r["_old_date"] for r in moves if r["_was_stored"]},
-                         key=lambda d: (d is not None, d))
-        if touched:
-            live = self.lake.live_partitions(self.layer, self.table)
-            sizes = {d: live[self.lake.part_key(d)].rows if self.lake.part_key(d) in live else 0
-                     for d in touched}
-            for r in moves:
-                sizes[r["Trip_Date"]] += r["count"]
-                if r["_was_stored"]:
-                    sizes[r["_old_date"]] -= r["count"]
-            changed_keys = diff.select("Trip_ID")
-            kept = _null_safe_keys(stored.where(date_in(touched)), changed_keys, "left_anti")
-            fresh = diff.select(*TRIP_COLUMNS, "Trip_Date")
-            self.lake.replace_partitions(kept.unionByName(fresh), self.layer, self.table,
-                                         "Trip_Date", touched, counts=sizes)
-            if self.lake.live_bases(self.layer, self.table) > MAX_VERSION_FOLDERS:
-                self.compact()
-        return int(inserted), int(updated), touched
-
-    def compact(self) -> None:
-        """Rewrite all live partitions into one version folder.
-
-        Each batch adds a version folder, and reading the table unions one
-        scan per folder; compacting once the count passes
-        ``MAX_VERSION_FOLDERS`` keeps that plan narrow.
-        """
-        live = self.lake.live_partitions(self.layer, self.table)
-        dates = [None if k == "<null>" else dt.date.fromisoformat(k) for k in live]
-        sizes = {d: live[self.lake.part_key(d)].rows for d in dates}
-        self.lake.replace_partitions(self.read(), self.layer, self.table, "Trip_Date", dates, counts=sizes)
-
-
-def cancellation_rows(trips: DataFrame) -> DataFrame:
-    """Daily cancellation figures (the daily cancellation report) for the
-    given current trips: one row per Trip_Date among them."""
-    return (trips.groupBy("Trip_Date")
-            .agg(F.count("Trip_ID").alias("Total_Trips"),
-                 F.count_if(F.col("Trip_Status") == CANCELLED).alias("Cancelled_Trips"))
-            .withColumn("Cancellation_Rate_Pct", pct("Cancelled_Trips", "Total_Trips")))
-
-
-def refresh_daily_report(lake: Lakehouse, trips: PartitionedTrips, touched: list,
-                         table: str = "report8_cancellation_rate") -> None:
-    """Recompute the date-keyed cancellation report for ``touched`` dates only.
-
-    The silver read is filtered on the partition column, so only the touched
-    dates' files are scanned; dates left without trips lose their row.
-    """
-    if not touched:
-        return
-    rows = cancellation_rows(trips.read().where(date_in(touched)))
-    # A date has exactly one report row while it has stored trips; the trips
-    # table's partition sizes in the commit log say which dates do.
-    live = lake.live_partitions(trips.layer, trips.table)
-    sizes = {d: 1 if lake.part_key(d) in live else 0 for d in touched}
-    lake.replace_partitions(rows, "gold", table, "Trip_Date", touched, counts=sizes)
-
-
-def read_daily_report(lake: Lakehouse, table: str = "report8_cancellation_rate") -> DataFrame:
-    df = lake.read("gold", table, partition_column="Trip_Date")
-    schema = T.StructType([T.StructField("Trip_Date", T.DateType()),
-                           T.StructField("Total_Trips", T.LongType()),
-                           T.StructField("Cancelled_Trips", T.LongType()),
-                           T.StructField("Cancellation_Rate_Pct", T.DoubleType())])
-    if df is None:
-        return lake.spark.createDataFrame([], schema)
-    return (df.withColumn("Trip_Date", F.col("Trip_Date").cast("date"))
-            .select(*schema.fieldNames()).orderBy(F.col("Trip_Date").asc_nulls_first()))
-
-
-BATCH_LOG = T.StructType([
-    T.StructField("Batch_Day", T.IntegerType()),
-    T.StructField("Rows_Loaded", T.LongType()),
-    T.StructField("Trips_Inserted", T.LongType()),
-    T.StructField("Trips_Updated", T.LongType()),
-    T.StructField("Trips_Current", T.LongType()),
-])
+
+def read_daily_report(tables: LayerTables) -> DataFrame:
+    """The cancellation report that ``run_batches`` keeps by date."""
+    return (tables.read("gold", DAILY_CANCELLATIONS)
+            .select("Trip_Date", "Total_Trips", "Cancelled_Trips", "Cancellation_Rate_Pct")
+            .orderBy(F.col("Trip_Date").asc_nulls_first()))
+
+
+# --- daily batches ------------------------------------------------------------
+
+BATCH_LOG = ("Batch_Day int, Rows_Loaded bigint, Trips_Inserted bigint, Trips_Updated bigint, Trips_Current bigint")
 
 
 def files_by_day(trip_versions: DataFrame) -> dict[int, list[str]]:
@@ -228,44 +201,43 @@ def files_by_day(trip_versions: DataFrame) -> dict[int, list[str]]:
         files.setdefault(r["d"], []).append(r["File_Name"])
     if None in files:
         raise ValueError(f"file names without a batch day: {sorted(map(str, files[None]))[:5]}")
-    return files
+    return dict(sorted(files.items()))
 
 
-def run_batches(lake: Lakehouse, trip_versions: DataFrame, days: list[int],
+def run_batches(tables: LayerTables, trip_versions: DataFrame, days: list[int] | None = None,
                 gold_refresh=None, daily_report: bool = False,
-                first_arrival: dt.date = FIRST_ARRIVAL) -> list[BatchResult]:
-    """Apply the given batch days in the given order.
-
-    Each batch is appended to bronze (Load_Date = its arrival date, counted from
-    ``first_arrival`` for day 1), only its rows are standardized and upserted into
-    the partitioned silver table, then optional gold refreshes run:
-    ``gold_refresh(lake, trips)`` and the touched-dates refresh of the daily
-    cancellation report. Files that bronze already has are not appended again; their
-    upsert is repeated, which changes nothing unless an earlier run stopped before it.
+                first_arrival: dt.date = FIRST_ARRIVAL) -> list[tuple]:
+    """Apply the given batch days (default: all, ascending) in the given order.
+
+    Each batch is added to bronze (Load_Date = its arrival date, counted from
+    ``first_arrival`` for day 1) and upserted into silver; then
+    ``gold_refresh(tables, changes)`` and the daily cancellation report follow.
+    Files that bronze already has are not loaded again. Returns a row of
+    ``BATCH_LOG`` for each batch, also appended to ``silver.batch_log``.
     """
-    trips = PartitionedTrips(lake)
+    trips = CurrentTrips(tables)
     files = files_by_day(trip_versions)
     results = []
-    for d in days:
-        # A filter on whole names reaches the Parquet scan.
-        batch = trip_versions.where(F.col("File_Name").isin(files[d]))
-        known = lake.loaded_sources("bronze", "trips_raw")
-        fresh = [name for name in files[d] if name not in known]
+    for day in days if days is not None else files:
+        fresh = sorted(set(files[day]) - tables.partitions("bronze", "trips_raw"))
         loaded = 0
         if fresh:
-            arrival = first_arrival + dt.timedelta(days=d - 1)
-            commits = lake.append(batch.where(F.col("File_Name").isin(fresh)).withColumn("Load_Date", F.lit(arrival)),
-                                  "bronze", "trips_raw", segment_by="File_Name")
-            loaded = sum(c.rows for c in commits)
-        inserted, updated, touched = trips.apply(silver.trips_standardized(batch))
-        if daily_report:
-            refresh_daily_report(lake, trips, touched)
+            # A filter on whole names reaches the Parquet scan.
+            batch = trip_versions.where(F.col("File_Name").isin(fresh))
+            append_trip_files(tables, batch.withColumn("Load_Date", F.lit(first_arrival + dt.timedelta(days=day - 1))))
+            loaded = read_trips_raw(tables).where(F.col("File_Name").isin(fresh)).count()
+        changes = apply_new_files(tables)
+        if daily_report and changes and changes.dates:
+            refresh_by_date(tables, DAILY_CANCELLATIONS, reports.cancellation_rate, changes.dates)
         if gold_refresh is not None:
-            gold_refresh(lake, trips)
-        results.append(BatchResult(d, loaded, inserted, updated, touched, trips.row_count()))
+            gold_refresh(tables, changes)
+        results.append((day, loaded, changes.inserted if changes else 0, changes.updated if changes else 0,
+                        trips.read().count()))
+    log = batch_log(tables.spark, results)
+    tables.create("silver", "batch_log", log.schema)
+    log.coalesce(1).write.insertInto(tables.name("silver", "batch_log"))
     return results
 
 
-def batch_log(spark: SparkSession, results: list[BatchResult]) -> DataFrame:
-    return spark.createDataFrame(
-        [(r.batch_day, r.rows_loaded, r.inserted, r.updated, r.current) for r in results], BATCH_LOG)
+def batch_log(spark: SparkSession, results: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(results, BATCH_LOG)

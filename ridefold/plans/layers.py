@@ -1,16 +1,15 @@
 """The bronze, silver and gold jobs and the full refresh run.
 
-Each job persists its layer through a ``Lakehouse`` and returns a small
-manifest DataFrame of table names and row counts (taken from the commit log,
-so producing it scans no data). All jobs are safe to rerun:
-
-* bronze replaces the two snapshots and appends only daily files the log does
-  not already list;
-* silver upserts only bronze segments committed after the last silver build,
-  with a version guard, so replays and reruns change nothing;
-* gold rebuilds the wide table and each report only when its input build
-  changed, so a run that stopped half way resumes after the last committed
-  report.
+Each job keeps its layer as Spark tables (``LayerTables``) and returns a small
+manifest of table names and row counts. All jobs are safe to rerun:
+
+* bronze replaces the two snapshots if their files changed, and adds only daily
+  files that it does not hold yet;
+* silver upserts only bronze files that it has not taken yet, with a version
+  guard, so replays and reruns change nothing;
+* gold rewrites only the trip dates that changed in the wide table, and builds each
+  report again only when that table changed. A run that stopped half way resumes
+  after its last finished table.
 """
 
 from __future__ import annotations
@@ -18,20 +17,22 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridefold.plans import gold, reports, silver
-from ridefold.schemas import (
-    DRIVERS_FILE,
-    DRIVERS_RAW,
-    REPORT_NAMES,
-    RIDERS_FILE,
-    RIDERS_RAW,
-    TRIPS_CLEAN,
+from ridefold.plans.incremental import (
+    CurrentTrips,
+    TripChanges,
+    append_trip_files,
+    apply_new_files,
+    date_in,
+    read_trips_raw,
 )
+from ridefold.schemas import DRIVERS_FILE, DRIVERS_RAW, REPORT_NAMES, RIDERS_FILE, RIDERS_RAW
 from ridefold.sources.csv_files import (
     discover_trip_files,
     list_files,
@@ -39,194 +40,141 @@ from ridefold.sources.csv_files import (
     read_trip_files,
     with_lineage,
 )
-from ridefold.sources.lakehouse import Lakehouse
-
-MANIFEST = T.StructType([T.StructField("Table_Name", T.StringType()),
-                         T.StructField("Row_Count", T.LongType())])
-LAYERED_MANIFEST = T.StructType([T.StructField("Layer", T.StringType()),
-                                 T.StructField("Table_Name", T.StringType()),
-                                 T.StructField("Row_Count", T.LongType())])
+from ridefold.sources.tables import LayerTables
 
 BRONZE_TABLES = ("riders_raw", "drivers_raw", "trips_raw")
 SILVER_TABLES = ("riders_clean", "drivers_clean", "trips_clean")
 GOLD_TABLES = ("trips_enriched", *REPORT_NAMES)
+LAYER_TABLES = {"bronze": BRONZE_TABLES, "silver": SILVER_TABLES, "gold": GOLD_TABLES}
+
+# Called with layer and table after each finished write.
+WriteHook = Callable[[str, str], None]
 
-CommitHook = Callable[[str, str], None]
 
+def _ignore(layer: str, table: str) -> None:
+    pass
 
-def _manifest(lake: Lakehouse, layer: str, tables, layered: bool = False) -> DataFrame:
-    rows = [((layer,) if layered else ()) + (t, lake.row_count(layer, t)) for t in tables]
-    return lake.spark.createDataFrame(rows, LAYERED_MANIFEST if layered else MANIFEST)
 
+def table_sizes(tables: LayerTables, *layers: str) -> DataFrame:
+    """Layer, name and row count of every table in ``layers``, counted in one job."""
+    counts = [tables.read(layer, t).agg(F.count(F.lit(1)).alias("Row_Count"))
+              .select(F.lit(layer).alias("Layer"), F.lit(t).alias("Table_Name"), "Row_Count")
+              for layer in layers for t in LAYER_TABLES[layer]]
+    return reduce(DataFrame.unionAll, counts)
 
-def _notify(hook: CommitHook | None, layer: str, table: str) -> None:
-    if hook is not None:
-        hook(layer, table)
+
+def table_catalog(tables: LayerTables) -> DataFrame:
+    """Data dictionary: a row per layer table and column, with its type and how many values it holds."""
+    def describe(layer: str, table: str) -> DataFrame:
+        rows = tables.read(layer, table)
+        columns = [F.struct(F.lit(f.name).alias("Column_Name"), F.lit(f.dataType.simpleString()).alias("Column_Type"),
+                            F.count(F.col(f.name)).alias("Filled_Rows")) for f in rows.schema.fields]
+        return (rows.agg(F.array(*columns).alias("columns"))
+                .select(F.lit(layer).alias("Layer"), F.lit(table).alias("Table_Name"), F.inline("columns")))
+    return reduce(DataFrame.unionAll, [describe(layer, t) for layer, names in LAYER_TABLES.items() for t in names])
 
 
 # --- bronze ---------------------------------------------------------------
 
-def ingest_snapshot(lake: Lakehouse, input_dir: str, file_name: str, table: str,
-                    schema: T.StructType, run_date: dt.date,
-                    after_commit: CommitHook | None = None) -> DataFrame:
+def ingest_snapshot(tables: LayerTables, input_dir: str, file_name: str, table: str, schema: T.StructType,
+                    run_date: dt.date, after_write: WriteHook = _ignore) -> DataFrame:
     """Load one snapshot CSV into a bronze table, replacing it, with lineage.
 
     If the same file (same size and modification time) was already loaded for
-    the same run date, the table already holds exactly its rows and is left
-    untouched, so reruns and restarts do no work.
+    the same run date, the table holds exactly its rows and is left untouched.
     """
-    spark = lake.spark
-    listed = list_files(spark, input_dir.rstrip("/"), file_name)
+    listed = list_files(tables.spark, input_dir.rstrip("/"), file_name)
     if not listed:
         raise FileNotFoundError(f"{input_dir}/{file_name}")
     _, path, length, mtime = listed[0]
-    signature = f"{file_name}|{length}|{mtime}|{run_date}"
-    last = lake.latest("bronze", table)
-    if last is None or last.source != signature:
-        snap = with_lineage(read_csv(spark, path, schema), run_date, file_name)
-        lake.overwrite(snap, "bronze", table, source=signature)
-        _notify(after_commit, "bronze", table)
-    return lake.read("bronze", table)
-
-
-def ingest_trip_files(lake: Lakehouse, input_dir: str, run_date: dt.date,
-                      after_commit: CommitHook | None = None) -> DataFrame:
-    """Append every daily trip file not yet in bronze, exactly once.
-
-    Files are discovered by name pattern; the commit log lists each loaded
-    file, so a second run finds nothing new. All new files are read in one
-    scan against the declared schema, with File_Name and Load_Date lineage.
+    signature = f"{file_name} {length} {mtime} {run_date}"
+    if tables.built_from("bronze", table) != signature:
+        tables.replace(with_lineage(read_csv(tables.spark, path, schema), run_date, file_name), "bronze", table, signature)
+        after_write("bronze", table)
+    return tables.read("bronze", table)
+
+
+def ingest_trip_files(tables: LayerTables, input_dir: str, run_date: dt.date,
+                      after_write: WriteHook = _ignore) -> DataFrame:
+    """Add every daily trip file that bronze does not hold yet.
+
+    The table is stored by file name, so a second run finds nothing new.
     """
-    loaded = lake.loaded_sources("bronze", "trips_raw")
-    new = [(day, name, path) for day, name, path in discover_trip_files(lake.spark, input_dir.rstrip("/"))
-           if name not in loaded]
+    loaded = tables.partitions("bronze", "trips_raw")
+    new = [path for _, name, path in discover_trip_files(tables.spark, input_dir.rstrip("/")) if name not in loaded]
     if new:
-        rows = read_trip_files(lake.spark, [p for _, _, p in new], run_date)
-        lake.append(rows, "bronze", "trips_raw", segment_by="File_Name", expected=[n for _, n, _ in new])
-        _notify(after_commit, "bronze", "trips_raw")
-    return lake.read("bronze", "trips_raw")
+        append_trip_files(tables, read_trip_files(tables.spark, new, run_date))
+        after_write("bronze", "trips_raw")
+    return read_trips_raw(tables)
 
 
-def bronze_load(lake: Lakehouse, input_dir: str, run_date: dt.date,
-                after_commit: CommitHook | None = None) -> DataFrame:
-    """Create the layer namespaces, replace both snapshots and append unseen
-    daily trip files; returns the three bronze table sizes."""
-    lake.create_layers()
-    ingest_snapshot(lake, input_dir, RIDERS_FILE, "riders_raw", RIDERS_RAW, run_date, after_commit)
-    ingest_snapshot(lake, input_dir, DRIVERS_FILE, "drivers_raw", DRIVERS_RAW, run_date, after_commit)
-    ingest_trip_files(lake, input_dir, run_date, after_commit)
-    return _manifest(lake, "bronze", BRONZE_TABLES)
+def bronze_load(tables: LayerTables, input_dir: str, run_date: dt.date, after_write: WriteHook = _ignore) -> DataFrame:
+    """Replace both snapshots and add unseen daily trip files; returns the three table sizes."""
+    ingest_snapshot(tables, input_dir, RIDERS_FILE, "riders_raw", RIDERS_RAW, run_date, after_write)
+    ingest_snapshot(tables, input_dir, DRIVERS_FILE, "drivers_raw", DRIVERS_RAW, run_date, after_write)
+    ingest_trip_files(tables, input_dir, run_date, after_write)
+    return table_sizes(tables, "bronze").drop("Layer")
 
 
 # --- silver ---------------------------------------------------------------
 
-def _mark(*commits) -> str:
-    return ",".join(str(c.seq) if c is not None else "-" for c in commits)
+def refresh_dimensions(tables: LayerTables, riders_raw: DataFrame, drivers_raw: DataFrame, source: tuple[str, str] = ("", ""),
+                       after_write: WriteHook = _ignore) -> None:
+    """Rebuild the clean riders and drivers, unless they come from the same ``source`` already."""
+    for table, clean, raw, version in (("riders_clean", silver.riders_clean, riders_raw, source[0]),
+                                       ("drivers_clean", silver.drivers_clean, drivers_raw, source[1])):
+        if not version or tables.built_from("silver", table) != version:
+            tables.replace(clean(raw), "silver", table, version)
+            after_write("silver", table)
 
 
-def silver_refresh(lake: Lakehouse, riders_raw: DataFrame | None, drivers_raw: DataFrame | None,
-                   new_trip_rows: DataFrame | None, source: str | None = None,
-                   after_commit: CommitHook | None = None) -> DataFrame:
-    """Rebuild the clean dimensions given and upsert new trip versions.
-
-    The silver trips table is created empty from the cleaned schema on first
-    use; each upsert writes ``latest_per_key(current ∪ new)`` as a new version
-    (the old version is still being read while the new one is written). A
-    ``None`` input leaves that table as it is.
-    """
-    spark = lake.spark
-    if riders_raw is not None:
-        lake.overwrite(silver.riders_clean(riders_raw), "silver", "riders_clean", source=source)
-        _notify(after_commit, "silver", "riders_clean")
-    if drivers_raw is not None:
-        lake.overwrite(silver.drivers_clean(drivers_raw), "silver", "drivers_clean", source=source)
-        _notify(after_commit, "silver", "drivers_clean")
-    if not lake.exists("silver", "trips_clean"):
-        lake.overwrite(spark.createDataFrame([], TRIPS_CLEAN), "silver", "trips_clean", source="created")
-    if new_trip_rows is not None:
-        current = lake.read("silver", "trips_clean", TRIPS_CLEAN)
-        updated = silver.trips_clean(silver.trips_standardized(new_trip_rows), current)
-        lake.overwrite(updated, "silver", "trips_clean", source=source)
-        _notify(after_commit, "silver", "trips_clean")
-    return _manifest(lake, "silver", SILVER_TABLES)
-
-
-def _built_from(lake: Lakehouse, layer: str, table: str) -> str | None:
-    last = lake.latest(layer, table)
-    return last.source if last is not None else None
-
-
-def silver_from_bronze(lake: Lakehouse, after_commit: CommitHook | None = None) -> DataFrame:
-    """Silver refresh over the bronze tables of the same store.
-
-    Dimensions are rebuilt only when their bronze snapshot has a newer commit;
-    trips apply only the bronze segments committed after the last silver trips
-    build. Work already committed is therefore never redone.
-    """
-    lineage = ("Load_Date", "File_Name")
-    inputs = {}
-    for table, clean in (("riders_raw", "riders_clean"), ("drivers_raw", "drivers_clean")):
-        c = lake.latest("bronze", table)
-        tag = f"bronze:{c.seq}" if c is not None else None
-        if c is not None and _built_from(lake, "silver", clean) != tag:
-            inputs[clean] = (lake.read("bronze", table).drop(*lineage), tag)
-    applied = 0
-    for c in lake.history("silver", "trips_clean"):
-        if c.source and c.source.startswith("bronze-trips:"):
-            applied = int(c.source.split(":", 1)[1])
-    trips_hist = lake.history("bronze", "trips_raw")
-    segments = lake.segments_after("bronze", "trips_raw", applied)
-    new_rows = lake.spark.read.parquet(*segments) if segments else None
-    trips_tag = f"bronze-trips:{trips_hist[-1].seq}" if trips_hist else None
-    riders = inputs.get("riders_clean")
-    drivers = inputs.get("drivers_clean")
-    if riders is not None:
-        silver_refresh(lake, riders[0], None, None, riders[1], after_commit)
-    if drivers is not None:
-        silver_refresh(lake, None, drivers[0], None, drivers[1], after_commit)
-    return silver_refresh(lake, None, None, new_rows, trips_tag, after_commit)
+def silver_refresh(tables: LayerTables, after_write: WriteHook = _ignore) -> TripChanges | None:
+    """Bring silver in line with bronze; returns what changed in the trips."""
+    refresh_dimensions(tables, tables.read("bronze", "riders_raw"), tables.read("bronze", "drivers_raw"),
+                       (tables.version("bronze", "riders_raw"), tables.version("bronze", "drivers_raw")), after_write)
+    changes = apply_new_files(tables)
+    if changes:
+        after_write("silver", "trips_clean")
+    return changes
 
 
 # --- gold -----------------------------------------------------------------
 
-def gold_refresh(lake: Lakehouse, after_commit: CommitHook | None = None,
-                 parallelism: int = 8) -> DataFrame:
-    """Build the wide table once, then every report from that materialised
-    table; skip tables already built from the same input.
+def gold_refresh(tables: LayerTables, changes: TripChanges | None = None, after_write: WriteHook = _ignore,
+                 parallelism: int = 8) -> None:
+    """Bring the wide table and all reports in line with silver.
 
-    Reports are small aggregates of the same table and independent of each
-    other, so up to ``parallelism`` of them are written concurrently: one
-    report's job alone leaves most of the cluster idle.
+    With the ``changes`` of the last trip update, only their dates are joined
+    again, if nothing else changed since the wide table was written. Reports are
+    small aggregates of that table, so several are written at once: one report's
+    job alone leaves most of the cluster idle.
     """
-    trips_c = lake.latest("silver", "trips_clean")
-    riders_c = lake.latest("silver", "riders_clean")
-    drivers_c = lake.latest("silver", "drivers_clean")
-    mark = f"silver:{_mark(trips_c, riders_c, drivers_c)}"
-    wide_c = lake.latest("gold", "trips_enriched")
-    if wide_c is None or wide_c.source != mark:
-        trips = lake.read("silver", "trips_clean")
-        wide = gold.trips_enriched(trips, lake.read("silver", "riders_clean"), lake.read("silver", "drivers_clean"),
-                                   hot_riders=(), hot_drivers=())
-        wide_c = lake.overwrite(wide, "gold", "trips_enriched", source=mark)
-        _notify(after_commit, "gold", "trips_enriched")
-    wide_mark = f"wide:{wide_c.seq}"
-    wide = lake.read("gold", "trips_enriched")
-    todo = []
-    for name, df in reports.all_reports(wide).items():
-        last = lake.latest("gold", name)
-        if last is not None and last.source == wide_mark:
-            continue  # already built from this wide table
-        todo.append((name, df))
-
-    def build(item):
-        name, df = item
-        lake.overwrite(df, "gold", name, source=wide_mark)
-        _notify(after_commit, "gold", name)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for fut in [pool.submit(build, item) for item in todo]:
-            fut.result()  # re-raise the first failure
-    return _manifest(lake, "gold", GOLD_TABLES)
+    trips = CurrentTrips(tables)
+    dimensions = " ".join(tables.version("silver", t) for t in ("riders_clean", "drivers_clean"))
+    source = f"{tables.version(trips.layer, trips.table)} {dimensions}"
+    built_from = tables.built_from("gold", "trips_enriched")
+    widen = lambda rows: gold.trips_enriched(rows, tables.read("silver", "riders_clean"),
+                                             tables.read("silver", "drivers_clean"), hot_riders=(), hot_drivers=())
+    if built_from != source:
+        if changes and changes.before and built_from == f"{changes.before} {dimensions}":
+            stored = tables.partitions(trips.layer, trips.table)
+            gone = [d for d in changes.dates if (d and str(d)) not in stored]
+            tables.replace_partitions(widen(trips.read().where(date_in(changes.dates)).drop("Trip_Date")),
+                                      "gold", "trips_enriched", source, emptied=gone)
+        else:
+            tables.replace(widen(trips.current()), "gold", "trips_enriched", source, partition_by="Trip_Date")
+        after_write("gold", "trips_enriched")
+    version = tables.version("gold", "trips_enriched")
+
+    def build(name: str, report: DataFrame) -> None:
+        if tables.built_from("gold", name) != version:
+            tables.replace(report, "gold", name, version)
+            after_write("gold", name)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        made = reports.all_reports(tables.read("gold", "trips_enriched"))
+        for done in [pool.submit(build, name, report) for name, report in made.items()]:
+            done.result()  # re-raise the first failure
 
 
 # --- export ---------------------------------------------------------------
@@ -235,45 +183,69 @@ def gold_refresh(lake: Lakehouse, after_commit: CommitHook | None = None,
 # city must survive the export unchanged.
 EXPORT_CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-EXPORT_MANIFEST = T.StructType([T.StructField("Report_Name", T.StringType()),
-                                T.StructField("Row_Count", T.LongType())])
+
+def saved_reports(tables: LayerTables) -> dict[str, DataFrame]:
+    """The report tables as last saved, in report order."""
+    out = {}
+    for name in REPORT_NAMES:
+        order = reports.report_order(name)
+        out[name] = tables.read("gold", name).orderBy(*order) if order else tables.read("gold", name)
+    return out
 
 
-def export_reports(spark: SparkSession, report_frames: dict[str, DataFrame], export_dir: str) -> DataFrame:
+def export_reports(spark: SparkSession, report_frames: dict[str, DataFrame], export_dir: str,
+                   parallelism: int = 8) -> DataFrame:
     """Write each report as headed CSV into ``<export_dir>/<report name>/``.
 
     Every report is written from its sorted plan: the range-partitioned part
     files come out in report order, so reading a folder back in file-name
     order gives the rows in order. Returns the manifest of names and counts.
     """
-    export_dir = export_dir.rstrip("/")
-    rows = []
-    for name, df in report_frames.items():
-        path = f"{export_dir}/{name}"
-        # Rows are counted by an observed metric while the files are written.
-        count = Lakehouse.write_counted(df, lambda d, p=path: d.write.options(**EXPORT_CSV).csv(p))
-        rows.append((name, count))
-    return spark.createDataFrame(rows, EXPORT_MANIFEST)
+    def write(name: str, report: DataFrame) -> tuple[str, int]:
+        written = Observation()  # counts the rows while they are written
+        (report.observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.options(**EXPORT_CSV).csv(f"{export_dir.rstrip('/')}/{name}"))
+        return name, written.get["rows"]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(write, report_frames.keys(), report_frames.values()))
+    return spark.createDataFrame(rows, "Report_Name string, Row_Count bigint")
 
 
 # --- the whole run --------------------------------------------------------
 
-def full_refresh(spark: SparkSession, input_dir: str, warehouse: str, run_date: dt.date,
-                 export_dir: str | None = None, after_commit: CommitHook | None = None) -> DataFrame:
+def full_refresh(tables: LayerTables, input_dir: str, run_date: dt.date, export_dir: str | None = None,
+                 after_write: WriteHook = _ignore) -> DataFrame:
     """Files -> bronze -> silver -> gold -> export; returns 25 table sizes.
 
     Rerunning over the same folder changes no table; a run that stopped part
-    way resumes after its last committed step.
+    way resumes after its last finished step.
     """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    lake = Lakehouse(spark, warehouse)
-    bronze_load(lake, input_dir, run_date, after_commit)
-    silver_from_bronze(lake, after_commit)
-    gold_refresh(lake, after_commit)
+    tables.spark.conf.set("spark.sql.session.timeZone", "UTC")
+    bronze_load(tables, input_dir, run_date, after_write)
+    gold_refresh(tables, silver_refresh(tables, after_write), after_write)
     if export_dir:
-        wide = lake.read("gold", "trips_enriched")
-        export_reports(spark, reports.all_reports(wide), export_dir)
-    rows = ([("bronze", t, lake.row_count("bronze", t)) for t in BRONZE_TABLES]
-            + [("silver", t, lake.row_count("silver", t)) for t in SILVER_TABLES]
-            + [("gold", t, lake.row_count("gold", t)) for t in GOLD_TABLES])
-    return spark.createDataFrame(rows, LAYERED_MANIFEST)
+        export_reports(tables.spark, saved_reports(tables), export_dir)
+    return table_sizes(tables, *LAYER_TABLES)
+
+
+# --- withdrawn files --------------------------------------------------------
+
+def replace_trip_files(tables: LayerTables, names: list[str], rows: DataFrame) -> TripChanges:
+    """Put corrected daily files in the place of those with the same ``names``, in every layer.
+
+    ``rows`` are the new files' trips with lineage. Trips that the old or new files
+    mention are rebuilt from all versions left: a trip whose current row was
+    withdrawn falls back to its newest version left, or goes. Bronze, which tells
+    what was withdrawn, is written after silver, so a stopped run can be repeated.
+    """
+    named = F.col("File_Name").isin(names)
+    bronze = read_trips_raw(tables)
+    rows = rows.checkpoint()
+    keys = bronze.where(named).select("Trip_ID").union(rows.select("Trip_ID")).distinct().checkpoint()
+    versions = bronze.where(~named).unionByName(rows)
+    changes = CurrentTrips(tables).rebuild(keys, silver.trips_standardized(versions))
+    kept = {r["File_Name"] for r in rows.select("File_Name").distinct().collect()}  # daily files
+    tables.replace_partitions(rows, "bronze", "trips_raw", emptied=set(names) - kept)
+    gold_refresh(tables, changes)
+    return changes

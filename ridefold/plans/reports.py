@@ -15,7 +15,7 @@ shuffle over the (small) aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridefold.functions import exact_mean, exact_sum, hour_of_day, pct, round2
@@ -23,6 +23,32 @@ from ridefold.operators import first_ranked, period_over_period, rank_within, wi
 from ridefold.schemas import CANCELLED, COMPLETED
 
 
+# The columns each report is sorted by; "-" means descending. Others come in any order.
+REPORT_ORDER = {
+    "report1_daily_revenue": ["Trip_Date"],
+    "report3_driver_performance": ["-Total_Earnings"],
+    "report4_city_demand": ["-Trip_Count"],
+    "report6_dod_revenue": ["Trip_Date"],
+    "report7_trip_growth": ["Trip_Date"],
+    "report8_cancellation_rate": ["Trip_Date"],
+    "report9_late_data": ["-Days_Late"],
+    "report10_payment_distribution": ["-Trip_Count"],
+    "report11_daily_payment_trend": ["Trip_Date", "Payment_Method"],
+    "report12_rider_payment_preference": ["Rider_ID"],
+    "report13_driver_earnings_by_payment": ["Driver_ID", "Payment_Method"],
+    "report14_city_payment_preference": ["Pickup_City", "-Trip_Count"],
+    "report15_cancellation_by_payment": ["-Cancellation_Rate_Pct"],
+    "report16_avg_fare_by_payment": ["-Avg_Fare"],
+    "report17_repeat_payment_behavior": ["Rider_ID", "Payment_Rank"],
+    "report18_peak_hour_payment": ["Hour_Of_Day", "-Trip_Count"],
+}
+
+
+def report_order(name: str) -> list[Column]:
+    """Sort keys of a report table, NULL first when ascending and last when descending."""
+    return [F.col(c[1:]).desc() if c[0] == "-" else F.col(c).asc() for c in REPORT_ORDER.get(name, [])]
+
+
 def _trips():
     return F.count("Trip_ID")
 
@@ -41,7 +67,7 @@ def daily_revenue(wide: DataFrame) -> DataFrame:
     return (wide.where(_is(COMPLETED))
             .groupBy("Trip_Date")
             .agg(round2(exact_sum("Fare_Amount")).alias("Total_Revenue"))
-            .orderBy(F.col("Trip_Date").asc_nulls_first()))
+            .orderBy(*report_order("report1_daily_revenue")))
 
 
 def status_distribution(wide: DataFrame) -> DataFrame:
@@ -54,13 +80,13 @@ def driver_performance(wide: DataFrame) -> DataFrame:
     return (wide.groupBy("Driver_ID", "Driver_Name")
             .agg(_trips().alias("Total_Trips"),
                  round2(exact_sum("Fare_Amount")).alias("Total_Earnings"))
-            .orderBy(F.col("Total_Earnings").desc()))
+            .orderBy(*report_order("report3_driver_performance")))
 
 
 def city_demand(wide: DataFrame) -> DataFrame:
     """Trips per standardized pickup city text."""
     return (wide.groupBy("Pickup_City").agg(_trips().alias("Trip_Count"))
-            .orderBy(F.col("Trip_Count").desc()))
+            .orderBy(*report_order("report4_city_demand")))
 
 
 def trip_insights(wide: DataFrame) -> DataFrame:
@@ -76,7 +102,7 @@ def dod_revenue(daily: DataFrame) -> DataFrame:
     diff = round2(F.col("Revenue").cast("decimal(20,2)") - F.col("Prev_Revenue").cast("decimal(20,2)"))
     return (rev.withColumn("Revenue_Diff", diff)
             .withColumn("Revenue_Change_Pct", pct("Revenue_Diff", "Prev_Revenue", scale=2))
-            .orderBy(F.col("Trip_Date").asc_nulls_first()))
+            .orderBy(*report_order("report6_dod_revenue")))
 
 
 def trip_growth(wide: DataFrame) -> DataFrame:
@@ -84,7 +110,7 @@ def trip_growth(wide: DataFrame) -> DataFrame:
     daily = wide.groupBy("Trip_Date").agg(_trips().alias("Trip_Count"))
     daily = period_over_period(daily, "Trip_Date", "Trip_Count", "Prev_Count")
     return (daily.withColumn("Growth_Pct", pct(F.col("Trip_Count") - F.col("Prev_Count"), "Prev_Count"))
-            .orderBy(F.col("Trip_Date").asc_nulls_first()))
+            .orderBy(*report_order("report7_trip_growth")))
 
 
 def cancellation_rate(wide: DataFrame) -> DataFrame:
@@ -92,7 +118,7 @@ def cancellation_rate(wide: DataFrame) -> DataFrame:
     return (wide.groupBy("Trip_Date")
             .agg(_trips().alias("Total_Trips"), _count_status(CANCELLED).alias("Cancelled_Trips"))
             .withColumn("Cancellation_Rate_Pct", pct("Cancelled_Trips", "Total_Trips"))
-            .orderBy(F.col("Trip_Date").asc_nulls_first()))
+            .orderBy(*report_order("report8_cancellation_rate")))
 
 
 def late_data(wide: DataFrame) -> DataFrame:
@@ -102,7 +128,7 @@ def late_data(wide: DataFrame) -> DataFrame:
     return (wide.where(updated > F.col("Trip_Date"))
             .select("Trip_ID", "Trip_Date", "Last_Updated", "Trip_Status", "Fare_Amount",
                     F.datediff(updated, F.col("Trip_Date")).alias("Days_Late"))
-            .orderBy(F.col("Days_Late").desc()))
+            .orderBy(*report_order("report9_late_data")))
 
 
 def payment_distribution(wide: DataFrame) -> DataFrame:
@@ -112,14 +138,14 @@ def payment_distribution(wide: DataFrame) -> DataFrame:
                 round2(exact_sum("Fare_Amount")).alias("Total_Revenue"),
                 F.count(F.lit(1)).alias("_rows")))
     return (with_share_of_total(agg, "Trip_Count", "_rows", "Pct_Share", pct)
-            .orderBy(F.col("Trip_Count").desc()))
+            .orderBy(*report_order("report10_payment_distribution")))
 
 
 def daily_payment_trend(wide: DataFrame) -> DataFrame:
     """Trips and revenue per day and payment method."""
     return (wide.groupBy("Trip_Date", "Payment_Method")
             .agg(_trips().alias("Trip_Count"), round2(exact_sum("Fare_Amount")).alias("Daily_Revenue"))
-            .orderBy(F.col("Trip_Date").asc_nulls_first(), F.col("Payment_Method").asc_nulls_first()))
+            .orderBy(*report_order("report11_daily_payment_trend")))
 
 
 def _rider_method_counts(wide: DataFrame, count_name: str) -> DataFrame:
@@ -138,27 +164,27 @@ def repeat_payment_behavior(wide: DataFrame) -> DataFrame:
     NULL last)."""
     counts = _rider_method_counts(wide, "Usage_Count")
     return (rank_within(counts, ["Rider_ID"], _method_rank_order("Usage_Count"), "Payment_Rank")
-            .orderBy(F.col("Rider_ID").asc_nulls_first(), F.col("Payment_Rank")))
+            .orderBy(*report_order("report17_repeat_payment_behavior")))
 
 
 def rider_payment_preference(wide: DataFrame) -> DataFrame:
     """Each rider's most used payment method (rank 1 of the repeat-behaviour ranking)."""
     counts = _rider_method_counts(wide, "Trip_Count")
     return (first_ranked(counts, ["Rider_ID"], _method_rank_order("Trip_Count"))
-            .orderBy(F.col("Rider_ID").asc_nulls_first()))
+            .orderBy(*report_order("report12_rider_payment_preference")))
 
 
 def driver_earnings_by_payment(wide: DataFrame) -> DataFrame:
     """Fare total per driver and payment method."""
     return (wide.groupBy("Driver_ID", "Driver_Name", "Payment_Method")
             .agg(round2(exact_sum("Fare_Amount")).alias("Total_Earnings"))
-            .orderBy(F.col("Driver_ID").asc_nulls_first(), F.col("Payment_Method").asc_nulls_first()))
+            .orderBy(*report_order("report13_driver_earnings_by_payment")))
 
 
 def city_payment_preference(wide: DataFrame) -> DataFrame:
     """Trips per pickup city and payment method."""
     return (wide.groupBy("Pickup_City", "Payment_Method").agg(_trips().alias("Trip_Count"))
-            .orderBy(F.col("Pickup_City").asc_nulls_first(), F.col("Trip_Count").desc()))
+            .orderBy(*report_order("report14_city_payment_preference")))
 
 
 def cancellation_by_payment(wide: DataFrame) -> DataFrame:
@@ -166,21 +192,21 @@ def cancellation_by_payment(wide: DataFrame) -> DataFrame:
     return (wide.groupBy("Payment_Method")
             .agg(_trips().alias("Total_Trips"), _count_status(CANCELLED).alias("Cancelled_Trips"))
             .withColumn("Cancellation_Rate_Pct", pct("Cancelled_Trips", "Total_Trips"))
-            .orderBy(F.col("Cancellation_Rate_Pct").desc()))
+            .orderBy(*report_order("report15_cancellation_by_payment")))
 
 
 def avg_fare_by_payment(wide: DataFrame) -> DataFrame:
     """Mean fare per payment method over every row."""
     return (wide.groupBy("Payment_Method")
             .agg(round2(exact_mean("Fare_Amount")).alias("Avg_Fare"))
-            .orderBy(F.col("Avg_Fare").desc()))
+            .orderBy(*report_order("report16_avg_fare_by_payment")))
 
 
 def peak_hour_payment(wide: DataFrame) -> DataFrame:
     """Trips per UTC hour of day and payment method."""
     return (wide.withColumn("Hour_Of_Day", hour_of_day("Trip_Start_Time"))
             .groupBy("Hour_Of_Day", "Payment_Method").agg(_trips().alias("Trip_Count"))
-            .orderBy(F.col("Hour_Of_Day").asc_nulls_first(), F.col("Trip_Count").desc()))
+            .orderBy(*report_order("report18_peak_hour_payment")))
 
 
 def all_reports(wide: DataFrame) -> dict[str, DataFrame]:

@@ -8,7 +8,6 @@ executor), never under a machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,20 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, also made the
     context's checkpoint folder so ``DataFrame.checkpoint`` can use it.
 
-    On a cluster it must be set: jobs that persist layers or cut lineage need
-    storage that outlives any single executor, so the call raises otherwise.
-    Only a local-mode session, where the one machine is all the storage there
-    is, falls back to a fresh folder of its own.
+    Where it isn't set, a folder in Spark's warehouse serves, which all executors
+    share as well.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage "
-                "(for example an HDFS or object-store folder) before running jobs "
-                "that persist tables or checkpoint")
-        root = tempfile.mkdtemp(prefix="ridefold-checkpoints-")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -13,10 +13,11 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridefold import jobs
-from ridefold.plans import layers
-from ridefold.sources.lakehouse import Lakehouse
+from ridefold.plans import incremental, layers, reports
+from ridefold.sources.raw import read_drivers, read_riders, read_trip_versions
 
 RUN = dt.date(2026, 7, 10)
 TRIP_HEADER = ["Trip_ID", "Rider_ID", "Driver_ID", "Pickup_City", "Drop_City", "Trip_Start_Time",
@@ -57,29 +58,28 @@ def _manifest(df):
 
 
 def test_full_refresh_is_idempotent_and_loads_new_files_once(spark, deliveries):
-    warehouse = tempfile.mkdtemp(prefix="run-")
-    first = _manifest(layers.full_refresh(spark, deliveries, warehouse, RUN))
+    tables = jobs.new_tables(spark, "refresh")
+    first = _manifest(layers.full_refresh(tables, deliveries, RUN))
     assert first[("bronze", "trips_raw")] == 5
     assert first[("silver", "riders_clean")] == 2
     assert first[("silver", "trips_clean")] == 4  # trips 1, 2, 3 and the NULL-id trip
     assert first[("gold", "trips_enriched")] == 4
     assert len(first) == 25
-    assert _manifest(layers.full_refresh(spark, deliveries, warehouse, RUN)) == first
+    assert _manifest(layers.full_refresh(tables, deliveries, RUN)) == first
     _write(deliveries, "trips_day_3_000.csv", TRIP_HEADER, DAY3)
-    third = _manifest(layers.full_refresh(spark, deliveries, warehouse, RUN))
+    third = _manifest(layers.full_refresh(tables, deliveries, RUN))
     assert third[("bronze", "trips_raw")] == 7
     assert third[("silver", "trips_clean")] == 5
-    lake = Lakehouse(spark, warehouse)
-    trips = {r["Trip_ID"]: r for r in lake.read("silver", "trips_clean").collect()}
+    # Read as any other user of the catalog would.
+    trips = {r["Trip_ID"]: r for r in spark.table(tables.name("silver", "trips_clean")).collect()}
     assert trips[1]["Fare_Amount"] == 100.0  # the stale replay of trip 1 lost
     assert trips[2]["Fare_Amount"] == 60.0 and trips[2]["Trip_Status"] == "COMPLETED"
     assert trips[3]["Pickup_City"] == "Kochi, MG Road" and trips[3]["Fare_Amount"] == 0.0
-    assert lake.loaded_sources("bronze", "trips_raw") == {
-        "trips_day_1_000.csv", "trips_day_2_000.csv", "trips_day_3_000.csv"}
+    assert tables.partitions("bronze", "trips_raw") == {f"trips_day_{d}_000.csv" for d in (1, 2, 3)}
 
 
-def test_restart_resumes_after_last_committed_report(spark, deliveries):
-    warehouse = tempfile.mkdtemp(prefix="run-")
+def test_restart_resumes_after_last_written_report(spark, deliveries):
+    tables = jobs.new_tables(spark, "restart")
 
     class Stop(Exception):
         pass
@@ -89,20 +89,17 @@ def test_restart_resumes_after_last_committed_report(spark, deliveries):
             raise Stop
 
     with pytest.raises(Stop):
-        layers.full_refresh(spark, deliveries, warehouse, RUN, after_commit=stop_after_report5)
-    resumed = _manifest(layers.full_refresh(spark, deliveries, warehouse, RUN))
-    clean = _manifest(layers.full_refresh(spark, deliveries, tempfile.mkdtemp(prefix="run-"), RUN))
-    assert resumed == clean
-    lake = Lakehouse(spark, warehouse)
-    assert len(lake.history("bronze", "trips_raw")) == 2  # each file appended once
-    assert len(lake.history("silver", "trips_clean")) == 2  # created, then one upsert
-    assert len(lake.history("gold", "trips_enriched")) == 1  # not rebuilt on resume
+        layers.full_refresh(tables, deliveries, RUN, after_write=stop_after_report5)
+    written = []
+    resumed = _manifest(layers.full_refresh(tables, deliveries, RUN, after_write=lambda *t: written.append(t)))
+    assert all(layer == "gold" and table not in ("trips_enriched", "report5_trip_insights") for layer, table in written)
+    assert resumed == _manifest(layers.full_refresh(jobs.new_tables(spark, "clean"), deliveries, RUN))
 
 
 def test_reordered_header_is_rejected(spark, deliveries):
     _write(deliveries, "trips_day_9_000.csv", list(reversed(TRIP_HEADER)), [list(reversed(DAY3[1]))])
     with pytest.raises(Exception):
-        layers.full_refresh(spark, deliveries, tempfile.mkdtemp(prefix="run-"), RUN)
+        layers.full_refresh(jobs.new_tables(spark, "header"), deliveries, RUN)
 
 
 def test_batches_in_reverse_order_end_in_the_one_pass_state(spark, sf0001):
@@ -117,32 +114,21 @@ def test_date_partitions_hold_current_trips_per_date(spark, sf0001):
     assert parts == want
 
 
-def test_batch_at_a_time_gold_equals_one_pass(spark, sf0001):
-    from ridefold.plans import incremental, reports, silver
-    from ridefold.sources.raw import read_drivers, read_riders, read_trip_versions
-
-    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-"))
-    lake.overwrite(silver.riders_clean(read_riders(spark, sf0001)), "silver", "riders_clean")
-    lake.overwrite(silver.drivers_clean(read_drivers(spark, sf0001)), "silver", "drivers_clean")
-    tv = read_trip_versions(spark, sf0001)
-    days = incremental.batch_days(tv)
-    log = incremental.run_batches(lake, tv, days[:-1], daily_report=True)
-    log += incremental.run_batches(lake, tv, days[-1:], daily_report=True,
-                                   gold_refresh=lambda lk, _trips: layers.gold_refresh(lk))
-    assert [r.batch_day for r in log] == days
-    assert log[-1].current == jobs.trips_clean(spark, sf0001).count()
-    assert sum(r.inserted for r in log) == log[-1].current
-    wide = jobs.trips_enriched(spark, sf0001)
-    for name, df in reports.all_reports(wide).items():
-        stored = lake.read("gold", name)
-        assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, df.collect())), name
-    daily = incremental.read_daily_report(lake)
-    assert Counter(map(tuple, daily.collect())) == Counter(map(tuple, reports.cancellation_rate(wide).collect()))
+def test_gold_follows_every_batch(spark, sf0001):
+    tables, feed = jobs.new_tables(spark, "batches"), read_trip_versions(spark, sf0001)
+    layers.refresh_dimensions(tables, read_riders(spark, sf0001), read_drivers(spark, sf0001))
+    files = incremental.files_by_day(feed)
+    days = list(files)[:3]
+    log = incremental.run_batches(tables, feed, days, gold_refresh=layers.gold_refresh)
+    assert [r[0] for r in log] == days
+    assert sum(r[2] for r in log) == log[-1][4]
+    wide = jobs.trips_enriched(spark, sf0001, feed.where(F.col("File_Name").isin([n for d in days for n in files[d]])))
+    assert log[-1][4] == wide.count()
+    for name, report in {"trips_enriched": wide, **reports.all_reports(wide)}.items():
+        assert Counter(map(tuple, tables.read("gold", name).collect())) == Counter(map(tuple, report.collect())), name
 
 
 def test_exported_reports_read_back_exactly(spark, sf0001):
-    from ridefold.plans import reports
-
     wide = jobs.trips_enriched(spark, sf0001).checkpoint(eager=True)
     frames = reports.all_reports(wide)
     export_dir = tempfile.mkdtemp(prefix="run-")

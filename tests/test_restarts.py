@@ -1,52 +1,63 @@
-"""Runs that stop between two commits, and reruns."""
+"""Runs that stop between two writes, reruns and withdrawn files."""
 
 from __future__ import annotations
 
-import uuid
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ridefold.plans import incremental, silver
-from ridefold.session import new_run_dir
-from ridefold.sources.lakehouse import Lakehouse
+from ridefold import jobs
+from ridefold.plans import incremental, layers, silver
 from ridefold.sources.raw import read_trip_versions
 from ridefold.streaming import trips as streaming
 
 
-def new_lake(spark) -> Lakehouse:
-    return Lakehouse(spark, new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}"))
-
-
 def test_rerun_loads_no_file_twice(spark, sf0001):
-    lake, feed = new_lake(spark), read_trip_versions(spark, sf0001)
-    days = incremental.batch_days(feed)[:2]
-    first = incremental.run_batches(lake, feed, days)
-    rows = lake.row_count("bronze", "trips_raw")
-    again = incremental.run_batches(lake, feed, days)
-    assert rows == sum(r.rows_loaded for r in first) > 0
-    assert lake.row_count("bronze", "trips_raw") == rows
-    assert all((r.rows_loaded, r.inserted, r.updated) == (0, 0, 0) for r in again)
-
-
-def test_revenue_survives_a_stop_between_commits(spark, sf0001):
-    lake, feed = new_lake(spark), read_trip_versions(spark, sf0001)
-    trips = incremental.PartitionedTrips(lake)
+    tables, feed = jobs.new_tables(spark, "rerun"), read_trip_versions(spark, sf0001)
+    days = list(incremental.files_by_day(feed))[:2]
+    first = incremental.run_batches(tables, feed, days)
+    rows = tables.read("bronze", "trips_raw").count()
+    assert rows == sum(loaded for _, loaded, *_ in first) > 0
+    again = incremental.run_batches(tables, feed, days)
+    assert tables.read("bronze", "trips_raw").count() == rows
+    assert [r[1:4] for r in again] == [(0, 0, 0)] * 2
+    assert tables.read("silver", "batch_log").count() == 4
+
+
+def test_revenue_survives_a_stop_between_writes(spark, sf0001):
+    tables, feed = jobs.new_tables(spark, "stop"), read_trip_versions(spark, sf0001)
+    trips = incremental.CurrentTrips(tables)
     trips.apply(silver.trips_standardized(feed))  # stored, but stopped before the revenue
-    assert streaming.live_daily_revenue(lake).count() == 0
-    streaming.refresh_live_revenue(lake, trips)
+    streaming.refresh_live_revenue(tables)
     completed = trips.read().where("Trip_Status = 'COMPLETED'").select("Trip_Date").distinct().count()
-    assert streaming.live_daily_revenue(lake).count() == completed > 0
+    assert streaming.live_daily_revenue(tables).count() == completed > 0
 
 
 def test_date_that_loses_its_last_completed_trip(spark, sf0001):
-    lake, feed = new_lake(spark), read_trip_versions(spark, sf0001)
-    trips = incremental.PartitionedTrips(lake)
+    tables, feed = jobs.new_tables(spark, "last"), read_trip_versions(spark, sf0001)
+    trips = incremental.CurrentTrips(tables)
     one = silver.trips_standardized(feed).where("Trip_Status = 'COMPLETED' and Trip_Start_Time is not null").limit(1)
     row = spark.createDataFrame(one.collect(), one.schema)
-    _, _, touched = trips.apply(row)
-    streaming.refresh_live_revenue(lake, trips, touched)
-    assert streaming.live_daily_revenue(lake).count() == 1
+    streaming.refresh_live_revenue(tables, trips.apply(row).dates)
+    assert streaming.live_daily_revenue(tables).count() == 1
     later = row.withColumns({"Trip_Status": F.lit("CANCELLED"), "Last_Updated": F.expr("timestamp'2030-01-01 00:00:00'")})
-    _, _, touched = trips.apply(later)
-    streaming.refresh_live_revenue(lake, trips, touched)
-    assert streaming.live_daily_revenue(lake).count() == 0
+    streaming.refresh_live_revenue(tables, trips.apply(later).dates)
+    assert streaming.live_daily_revenue(tables).count() == 0
+
+
+def test_withdrawn_files_leave_no_trace(spark, sf0001):
+    tables, feed = jobs.new_tables(spark, "withdrawn"), read_trip_versions(spark, sf0001).where("File_Name < 'trips_day_2'")
+    feed = feed.withColumn("Load_Date", F.current_date())
+    layers.refresh_dimensions(tables, spark.read.parquet(f"{sf0001}/riders.parquet"),
+                              spark.read.parquet(f"{sf0001}/drivers.parquet"))
+    incremental.append_trip_files(tables, feed)
+    layers.gold_refresh(tables, incremental.apply_new_files(tables))
+    day = F.col("File_Name").startswith("trips_day_14_")
+    names = [r[0] for r in feed.where(day).select("File_Name").distinct().collect()]
+    corrected = feed.where(day & (F.col("Fare_Amount") > 200))
+    changes = layers.replace_trip_files(tables, names, corrected)
+    assert changes.rows.count() > 0
+    want = silver.trips_clean(silver.trips_standardized(feed.where(~day).unionByName(corrected)))
+    assert Counter(map(tuple, tables.read("silver", "trips_clean").collect())) == Counter(map(tuple, want.collect()))
+    assert tables.read("gold", "trips_enriched").count() == want.count()
+    assert layers.replace_trip_files(tables, names, corrected).rows.count() == 0
