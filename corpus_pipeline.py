@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridefold.llm import jobs, quality_rules, secrets, shared_lines, simhash
+from ridefold.llm import jobs, packing, quality_rules, secrets, shared_lines, simhash
 from ridefold.llm.storage import stored
 
 
@@ -43,8 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences."""
-    return jobs.sequence_digests(docs)
+    """The pieces of all documents in training sequences, with their tokens."""
+    return packing.packed_documents(docs, jobs.vocabulary())
 
 
 STAGES = [

@@ -77,11 +77,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which piece of which document stands where in the training sequences."""
-    return sequence_digests(table(spark, data_dir, "documents"))
-
-
-def sequence_digests(docs: DataFrame) -> DataFrame:
-    pieces = packing.packed_documents(docs, vocabulary())
+    pieces = packing.packed_documents(table(spark, data_dir, "documents"), vocabulary())
     return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 
