@@ -77,7 +77,7 @@ def _edges(order: int, shards: int) -> list[int]:
     return [-(-universe * i // shards) for i in range(shards)] + [universe]
 
 
-def score_documents(docs: DataFrame, is_training: Column, order: int = 2, prior: float = 50.0,
+def score_documents(docs: DataFrame, is_training: Column, order: int = 3, prior: float = 50.0,
                     shard_ngrams: int = 4_000_000, chunk_bytes: int = 16 << 20, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (single words) and
     ``score`` (the n-gram model), as log10 of the probability of every whole text.
