@@ -1,7 +1,8 @@
 """Removal of passages that an earlier document already has.
 
-Every line begins a run: the shortest stretch of lines from there with enough
-words. Documents that share a run hash overlap. However common a run is, each
+Every line begins a run, the shortest stretch of lines from there with enough
+words, and ends another one, so that runs cover each shared passage up to its
+first and last line. Documents that share a run hash overlap. However common a run is, each
 document is compared only with the earliest one that has it (by key), so the
 pairs grow with the text and not with the square of a passage's popularity, and
 still every shared run has a pair. A pair is aligned by patience diff: lines that
@@ -29,15 +30,18 @@ from pyspark.sql import functions as F
 from ridefold.llm.storage import stored
 
 
-def runs_from(hashes: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each line, the hash of the shortest run from it with ``min_words`` words, and
-    the run's end. Lines without words begin none, nor do lines too near the end."""
-    total = np.cumsum(words)
-    ends = np.searchsorted(total, total - words + min_words) + 1
-    ends = np.where((words > 0) & (ends <= len(words)), ends, 0)
+def shared_runs(hashes: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first line and end of the shortest runs with ``min_words`` words that begin or
+    end at each line. Lines without words neither begin nor end one."""
+    total, size = np.cumsum(words), len(words) + 1
+    lines = np.flatnonzero(words)
+    ends = np.searchsorted(total, (total - words)[lines] + min_words) + 1
+    starts = np.searchsorted(total - words, total[lines] - min_words, "right") - 1
+    spans = np.unique(np.concatenate([(lines * size + ends)[ends < size], (starts * size + lines + 1)[starts >= 0]]))
+    starts, ends = np.divmod(spans, size)
     raw = hashes.tobytes()
-    found = [xxhash.xxh64_intdigest(raw[8 * i:8 * j]) if j else 0 for i, j in enumerate(ends.tolist())]
-    return np.array(found, dtype=np.uint64).view(np.int64), ends
+    found = [xxhash.xxh64_intdigest(raw[8 * i:8 * j]) for i, j in zip(starts.tolist(), ends.tolist())]
+    return np.array(found, dtype=np.uint64).view(np.int64), starts, ends
 
 
 def _longest_ascent(values: list[int]) -> list[int]:
@@ -82,7 +86,7 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 def copied_lines(earlier: np.ndarray, later: np.ndarray, words: np.ndarray, runs: np.ndarray,
-                 ends: np.ndarray, earlier_runs: np.ndarray, min_words: int) -> np.ndarray:
+                 starts: np.ndarray, ends: np.ndarray, earlier_runs: np.ndarray, min_words: int) -> np.ndarray:
     """Positions of the lines of ``later`` in blocks of ``min_words`` that ``earlier`` has too."""
     gone = np.zeros(len(later), dtype=bool)
     block: list[int] = []
@@ -94,50 +98,51 @@ def copied_lines(earlier: np.ndarray, later: np.ndarray, words: np.ndarray, runs
             block = []
         block.append(j)
         last = i, j
-    for i in np.flatnonzero(np.isin(runs, earlier_runs) & (ends > 0)):
-        gone[i:ends[i]] = True
+    for k in np.flatnonzero(np.isin(runs, earlier_runs)):
+        gone[starts[k]:ends[k]] = True
     return np.flatnonzero(gone)
 
 
 def _line_table(docs: DataFrame, min_words: int, text: str, key: str) -> DataFrame:
-    """``doc`` with the hash, words, run hash and run end of each line."""
+    """``doc`` with the hash and words of each line, and the hash, first line and end of each run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[], [], [], []]
+            columns: list[list] = [[], [], [], [], []]
             for raw in batch.column(1):
                 lines = (raw.as_py() or b"").split(b"\n")
                 hashes = np.array([xxhash.xxh64_intdigest(x.strip()) for x in lines], dtype=np.uint64)
                 words = np.array([len(x.split()) for x in lines], dtype=np.int64)
-                for c, x in zip(columns, (hashes.view(np.int64), words, *runs_from(hashes, words, min_words))):
+                for c, x in zip(columns, (hashes.view(np.int64), words, *shared_runs(hashes, words, min_words))):
                     c.append(x)
-            offsets = pa.array(np.append(0, np.cumsum([len(x) for x in columns[0]])), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(c or [np.empty(0, np.int64)])))
+            offsets = lambda c: pa.array(np.append(0, np.cumsum([len(x) for x in c])), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets(c), pa.array(np.concatenate(c or [np.empty(0, np.int64)])))
                      for c in columns]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], names=["doc", "hashes", "words", "runs", "ends"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists],
+                                             names=["doc", "hashes", "words", "runs", "starts", "ends"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, F.col(text).cast("binary")).mapInArrow(
-        run, f"doc {kind}, hashes array<long>, words array<long>, runs array<long>, ends array<long>")
+        run, f"doc {kind}, hashes array<long>, words array<long>, runs array<long>, starts array<long>, ends array<long>")
 
 
 def copied_line_numbers(docs: DataFrame, min_words: int = 20, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` and ``copied``, the numbers (from 0) of the lines to delete, for every
     document that shares a block of at least ``min_words`` words with an earlier one."""
     lines = stored(_line_table(docs, min_words, text, key).where("doc is not null").dropDuplicates(["doc"]), "lines")
-    runs = lines.select("doc", F.explode(F.array_distinct("runs")).alias("run")).where("run <> 0")
+    runs = lines.select("doc", F.explode(F.array_distinct("runs")).alias("run"))
     first = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     pairs = runs.join(first, "run").where("doc > first").select("doc", "first").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [[np.asarray(x.values) for x in batch.column(i)] for i in range(1, 7)]
+            cells = [[np.asarray(x.values) for x in batch.column(i)] for i in range(1, 8)]
             found = [copied_lines(*row, min_words) for row in zip(*cells)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))],
                                              names=[key, "copied"])
 
     earlier = lines.select(F.col("doc").alias("first"), F.col("hashes").alias("before"), F.col("runs").alias("had"))
     aligned = (pairs.join(lines, "doc").join(earlier, "first")
-               .select("doc", "before", "hashes", "words", "runs", "ends", "had")
+               .select("doc", "before", "hashes", "words", "runs", "starts", "ends", "had")
                .mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, copied array<long>"))
     return (aligned.groupBy(key).agg(F.array_distinct(F.flatten(F.collect_list("copied"))).alias("copied"))
             .where(F.size("copied") > 0))
