@@ -11,16 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridefold.llm import (byte_pairs, inner_products, language_model, packing, quality_rules, secrets,
-                          shared_lines, simhash, toxicity)
+from ridefold.llm import (byte_pairs, fill_in_middle, inner_products, language_model, packing, periodic_runs,
+                          quality_rules, secrets, shared_lines, simhash, token_counts, toxicity)
+from ridefold.session import new_run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary(name: str = "byte_bpe_50k.tiktoken") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:
@@ -84,3 +85,37 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and group of near copies."""
     return simhash.near_copies(table(spark, data_dir, "documents"))
+
+
+def document_lengths(spark: SparkSession, data_dir: str, cache: str | None = None, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of all documents, and which have more than ``limit`` tokens.
+
+    ``cache`` is the folder of counts to use and add to; by default the run starts a new one.
+    """
+    counts = token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"),
+                                       cache or new_run_dir(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run of words, with digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    # The greatest length, then the least start and period; null without a run.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    length, start, period = best["length"], -best["start"], -best["period"]
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def middle_filling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged to train the filling of gaps, with digests of the
+    example and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"))
