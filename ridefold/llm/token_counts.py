@@ -73,8 +73,9 @@ def count_tokens(docs: DataFrame, vocabulary: str, cache: str, normalised: Calla
     spark.createDataFrame([], CACHE).write.partitionBy("tokenizer").mode("append").parquet(cache)  # the first run has none
 
     # A digest is reduced to one of its rows before it meets the cache, so copies never gather in one task.
-    missing = (keyed.groupBy("digest").agg(F.min("id").alias("id"))
-               .join(_cached(spark, cache, tokenizer), "digest", "left_anti").select("id", F.col("digest").alias("wanted")))
+    distinct = keyed.groupBy("digest").agg(F.min("id").alias("id"))
+    missing = (distinct.join(_cached(spark, cache, tokenizer), "digest", "left_anti")
+               .select("id", F.col("digest").alias("wanted")))
     texts = docs.select(F.col(key).alias("own"), body.alias("body"), digest).join(
         missing, F.col("own").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("wanted")), "left_semi")
 
@@ -88,5 +89,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, cache: str, normalised: Calla
 
     (texts.select("digest", "body").mapInArrow(run, "digest binary, n_tokens long")
      .withColumn("tokenizer", F.lit(tokenizer)).write.partitionBy("tokenizer").mode("append").parquet(cache))
-    return (keyed.join(_cached(spark, cache, tokenizer), "digest", "left")
+    # Stored, the counts meet the texts in a plain join, of which Spark splits the parts that hold many copies.
+    counts = stored(distinct.select("digest").join(_cached(spark, cache, tokenizer), "digest"), "token-counts")
+    return (keyed.join(counts, "digest", "left")
             .select(F.col("id").alias(key), "n_bytes", "n_tokens"))
