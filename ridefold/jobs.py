@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridefold.functions import batch_day
-from ridefold.plans import analytics, approx, feed, gold, incremental, layers, model, reports, silver
+from ridefold.plans import analytics, approx, feed, gold, incremental, kept_reports, layers, model, reports, silver
 from ridefold.session import new_run_dir, pin_utc
 from ridefold.sources.raw import read_drivers, read_riders, read_trip_versions
 from ridefold.sources.tables import LayerTables
@@ -302,6 +302,14 @@ def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                 gold_refresh=layers.gold_refresh))
 
 
+def reports_kept_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the daily batches one by one and update all eighteen reports after each from
+    stored totals; returns what every batch changed in every report."""
+    tables = new_tables(spark, "kept")
+    layers.refresh_dimensions(tables, read_riders(spark, data_dir), read_drivers(spark, data_dir))
+    return kept_reports.run_batches_with_reports(tables, read_trip_versions(spark, data_dir))
+
+
 def out_of_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply daily batches newest first; the end state equals current trips."""
     tables, feed_rows = new_tables(spark, "reverse"), read_trip_versions(spark, data_dir)

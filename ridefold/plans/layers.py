@@ -140,14 +140,11 @@ def silver_refresh(tables: LayerTables, after_write: WriteHook = _ignore) -> Tri
 
 # --- gold -----------------------------------------------------------------
 
-def gold_refresh(tables: LayerTables, changes: TripChanges | None = None, after_write: WriteHook = _ignore,
-                 parallelism: int = 8) -> None:
-    """Bring the wide table and all reports in line with silver.
+def refresh_wide_table(tables: LayerTables, changes: TripChanges | None = None, after_write: WriteHook = _ignore) -> None:
+    """Bring the wide table in line with silver.
 
     With the ``changes`` of the last trip update, only their dates are joined
-    again, if nothing else changed since the wide table was written. Reports are
-    small aggregates of that table, so several are written at once: one report's
-    job alone leaves most of the cluster idle.
+    again, if nothing else changed since the table was written.
     """
     trips = CurrentTrips(tables)
     dimensions = " ".join(tables.version("silver", t) for t in ("riders_clean", "drivers_clean"))
@@ -164,6 +161,17 @@ def gold_refresh(tables: LayerTables, changes: TripChanges | None = None, after_
         else:
             tables.replace(widen(trips.current()), "gold", "trips_enriched", source, partition_by="Trip_Date")
         after_write("gold", "trips_enriched")
+
+
+def gold_refresh(tables: LayerTables, changes: TripChanges | None = None, after_write: WriteHook = _ignore,
+                 parallelism: int = 8) -> None:
+    """Bring the wide table and all reports in line with silver.
+
+    Reports are small aggregates of the wide table, so several are written at once:
+    one report's job alone leaves most of the cluster idle. ``kept_reports`` spares
+    reading the whole wide table where batches come one by one.
+    """
+    refresh_wide_table(tables, changes, after_write)
     version = tables.version("gold", "trips_enriched")
 
     def build(name: str, report: DataFrame) -> None:

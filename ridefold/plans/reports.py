@@ -107,7 +107,11 @@ def dod_revenue(daily: DataFrame) -> DataFrame:
 
 def trip_growth(wide: DataFrame) -> DataFrame:
     """Trips per day with growth against the previous reported day."""
-    daily = wide.groupBy("Trip_Date").agg(_trips().alias("Trip_Count"))
+    return growth_by_day(wide.groupBy("Trip_Date").agg(_trips().alias("Trip_Count")))
+
+
+def growth_by_day(daily: DataFrame) -> DataFrame:
+    """Growth of ``Trip_Count`` against the previous reported day."""
     daily = period_over_period(daily, "Trip_Date", "Trip_Count", "Prev_Count")
     return (daily.withColumn("Growth_Pct", pct(F.col("Trip_Count") - F.col("Prev_Count"), "Prev_Count"))
             .orderBy(*report_order("report7_trip_growth")))
@@ -155,7 +159,7 @@ def _rider_method_counts(wide: DataFrame, count_name: str) -> DataFrame:
             .agg(_trips().alias(count_name)))
 
 
-def _method_rank_order(count_name: str):
+def method_rank_order(count_name: str):
     return [F.col(count_name).desc(), F.col("Payment_Method").asc_nulls_last()]
 
 
@@ -163,14 +167,14 @@ def repeat_payment_behavior(wide: DataFrame) -> DataFrame:
     """Every method each rider used, ranked 1..n by use (ties: method ascending,
     NULL last)."""
     counts = _rider_method_counts(wide, "Usage_Count")
-    return (rank_within(counts, ["Rider_ID"], _method_rank_order("Usage_Count"), "Payment_Rank")
+    return (rank_within(counts, ["Rider_ID"], method_rank_order("Usage_Count"), "Payment_Rank")
             .orderBy(*report_order("report17_repeat_payment_behavior")))
 
 
 def rider_payment_preference(wide: DataFrame) -> DataFrame:
     """Each rider's most used payment method (rank 1 of the repeat-behaviour ranking)."""
     counts = _rider_method_counts(wide, "Trip_Count")
-    return (first_ranked(counts, ["Rider_ID"], _method_rank_order("Trip_Count"))
+    return (first_ranked(counts, ["Rider_ID"], method_rank_order("Trip_Count"))
             .orderBy(*report_order("report12_rider_payment_preference")))
 
 

@@ -67,15 +67,30 @@ class LayerTables:
         found = self._properties(layer, table)
         return found.get("built_from", "") if found.get("version") else ""
 
+    def mark_built(self, layer: str, table: str, built_from: str, version: str | None = None) -> None:
+        """Record that the table fits its inputs, for a write that proved unnecessary."""
+        source = built_from.replace("\\", "\\\\").replace("'", "\\'")
+        version = uuid.uuid4().hex if version is None else version
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES "
+                       f"('version' = '{version}', 'built_from' = '{source}')")
+
     @contextmanager
     def _writing(self, layer: str, table: str, built_from: str) -> Iterator[None]:
-        def mark(version: str) -> None:
-            source = built_from.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES "
-                           f"('version' = '{version}', 'built_from' = '{source}')")
-        mark("")
+        self.mark_built(layer, table, built_from, version="")
         yield
-        mark(uuid.uuid4().hex)
+        self.mark_built(layer, table, built_from)
+
+    @contextmanager
+    def replacing_partitions(self, session: SparkSession | None = None) -> Iterator[None]:
+        """Overwrites in the session replace only the partitions they write to. Several
+        threads that call ``replace_partitions`` at once need this around them all."""
+        conf = (session or self.spark).conf
+        before = conf.get(DYNAMIC)
+        conf.set(DYNAMIC, "dynamic")
+        try:
+            yield
+        finally:
+            conf.set(DYNAMIC, before)
 
     # -- writes ------------------------------------------------------------------
     def _fitted(self, rows: DataFrame, layer: str, table: str, partition_by: str | None) -> DataFrame:
@@ -98,14 +113,9 @@ class LayerTables:
         ``rows`` may read the table: Spark swaps the partitions once all are written.
         """
         name, partition_by = self.name(layer, table), self.read(layer, table).columns[-1]
-        session = rows.sparkSession
         with self._writing(layer, table, built_from):
-            before = session.conf.get(DYNAMIC)
-            session.conf.set(DYNAMIC, "dynamic")
-            try:
+            with self.replacing_partitions(rows.sparkSession):
                 self._fitted(rows, layer, table, partition_by).write.mode("overwrite").insertInto(name)
-            finally:
-                session.conf.set(DYNAMIC, before)
             for value in emptied:
                 literal = "null" if value is None else f"'{value}'"
                 self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{partition_by}` = {literal})")
