@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridefold.schemas import TRIP_FILE_PATTERN
 
 # Date, a space or 'T', hours and minutes, optional seconds and fraction.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 
 
 def _col(c: Column | str) -> Column:

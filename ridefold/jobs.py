@@ -123,6 +123,7 @@ rider_payment_loyalty = _wide_job(analytics.rider_payment_loyalty)
 peak_hour_by_payment = _wide_job(analytics.peak_hour_by_payment)
 city_pair_flows = _wide_job(analytics.city_pair_flows)
 trip_duration_stats = _wide_job(analytics.trip_duration_stats)
+driver_trip_overlaps = _wide_job(analytics.driver_trip_overlaps)
 driver_daily_activity = _wide_job(analytics.driver_daily_activity)
 rider_activity_summary = _wide_job(analytics.rider_activity_summary)
 hourly_city_demand = _wide_job(analytics.hourly_city_demand)
@@ -153,6 +154,11 @@ def trip_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.trip_status_transitions(_standardized(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch that changed a trip date's completed revenue, and by how much."""
+    return feed.revenue_restatements(_standardized(spark, data_dir))
+
+
 def stale_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions that arrived after a newer version had been delivered."""
     return feed.stale_replays(_standardized(spark, data_dir))

@@ -10,6 +10,7 @@ from ridefold.operators.aggregates import (
     rank_within,
     with_share_of_total,
 )
+from ridefold.operators.intervals import count_overlaps
 from ridefold.operators.joins import left_join_dimension
 from ridefold.operators.versions import (
     latest_per_key,
@@ -18,6 +19,7 @@ from ridefold.operators.versions import (
 )
 
 __all__ = [
+    "count_overlaps",
     "first_ranked",
     "latest_per_key",
     "left_join_dimension",

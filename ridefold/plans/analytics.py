@@ -20,7 +20,7 @@ from ridefold.functions import (
     round2,
     week_start,
 )
-from ridefold.operators import first_ranked
+from ridefold.operators import count_overlaps, first_ranked
 from ridefold.schemas import CANCELLED, COMPLETED
 
 
@@ -109,15 +109,24 @@ def trip_duration_stats(wide: DataFrame) -> DataFrame:
              .withColumn("_us", micros))
     ok = F.col("_us") >= 0
     us = F.when(ok, F.col("_us").cast("decimal(20,0)"))
-    minute = F.lit(60_000_000).cast("decimal(20,0)")
+    minute = F.lit(60_000_000)
     return timed.groupBy("Pickup_City").agg(
         F.count_if(ok).alias("Timed_Trips"),
-        round2(F.try_divide(F.try_divide(F.sum(us), F.count(us).cast("decimal(20,0)")), minute)).alias("Avg_Minutes"),
-        round2(F.try_divide(F.max(us), minute)).alias("Max_Minutes"),
+        ratio2(F.sum(us), F.count(us) * minute).alias("Avg_Minutes"),
+        ratio2(F.max(us), minute).alias("Max_Minutes"),
         F.count_if(F.col("_us") < 0).alias("Negative_Durations"),
     )
 
 
+def driver_trip_overlaps(wide: DataFrame) -> DataFrame:
+    """Completed trips that overlap others of the same driver in time, and how many."""
+    trips = wide.where(_is(COMPLETED) & _has_trip() & F.col("Driver_ID").isNotNull()
+                       & (F.col("Trip_End_Time") > F.col("Trip_Start_Time")))
+    trips = trips.select("Trip_ID", "Driver_ID", "Trip_Start_Time", "Trip_End_Time")
+    return count_overlaps(trips, "Driver_ID", "Trip_Start_Time", "Trip_End_Time", "Overlapping_Trips").where(
+        "Overlapping_Trips > 0")
+
+
 def driver_daily_activity(wide: DataFrame) -> DataFrame:
     """Per driver and trip date: trips, completions, cancellations, earnings."""
     return (wide.where(_has_trip() & F.col("Driver_ID").isNotNull())
@@ -232,7 +241,7 @@ def daily_kpi_summary(wide: DataFrame) -> DataFrame:
                 F.count_if(done).alias("Completed_Trips"),
                 F.count_if(_is(CANCELLED)).alias("Cancelled_Trips"),
                 round2(_completed_fare_sum()).alias("Revenue"),
-                round2(F.try_divide(F.sum(fare), F.count(fare).cast("decimal(20,0)"))).alias("Avg_Completed_Fare"),
+                ratio2(F.sum(fare), F.count(fare), scale=6).alias("Avg_Completed_Fare"),
                 F.count_distinct("Rider_ID").alias("Active_Riders"),
                 F.count_distinct("Driver_ID").alias("Active_Drivers")))
 

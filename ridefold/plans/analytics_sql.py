@@ -144,7 +144,15 @@ FROM (SELECT CAST(floor(Driver_Rating) AS INTEGER) AS Rating_Band, count(*) AS T
              count(*) FILTER (WHERE {_CANC}) AS Cancelled_Trips
       FROM wide WHERE Trip_ID IS NOT NULL GROUP BY Rating_Band)""")
 
+DRIVER_TRIP_OVERLAPS_SQL = over_wide("""
+SELECT a.Trip_ID, a.Driver_ID, a.Trip_Start_Time, a.Trip_End_Time, count(*) AS Overlapping_Trips
+FROM ok a JOIN ok b ON a.Driver_ID = b.Driver_ID AND a.Trip_ID <> b.Trip_ID
+  AND a.Trip_Start_Time < b.Trip_End_Time AND b.Trip_Start_Time < a.Trip_End_Time
+GROUP BY ALL""", f"""ok AS (SELECT * FROM wide WHERE {_DONE} AND Trip_ID IS NOT NULL AND Driver_ID IS NOT NULL
+  AND Trip_End_Time > Trip_Start_Time)""")
+
 ANALYTICS_SQL = {
+    "driver_trip_overlaps": DRIVER_TRIP_OVERLAPS_SQL,
     "payment_revenue_share": PAYMENT_REVENUE_SHARE_SQL,
     "city_top_payment_method": CITY_TOP_PAYMENT_METHOD_SQL,
     "rider_payment_loyalty": RIDER_PAYMENT_LOYALTY_SQL,

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridefold.functions import batch_day, parse_iso_timestamp, round2, standardize_city, trip_date
+from ridefold.functions import batch_day, money, parse_iso_timestamp, round2, standardize_city, trip_date
 from ridefold.operators import first_ranked
 from ridefold.plans.silver import TRIP_OUTPUT_COLUMNS, trip_version_order, trips_latest
-from ridefold.schemas import KNOWN_STATUSES
+from ridefold.schemas import COMPLETED, KNOWN_STATUSES
 
 
 def _with_batch_day(df: DataFrame) -> DataFrame:
@@ -63,6 +63,34 @@ def trip_status_transitions(standardized: DataFrame) -> DataFrame:
             .groupBy("From_Status", "To_Status").agg(F.count(F.lit(1)).alias("Transitions")))
 
 
+def revenue_restatements(standardized: DataFrame) -> DataFrame:
+    """How each daily batch changed each trip date's completed revenue.
+
+    All batches are replayed in one pass: a trip's newest version so far is a running
+    maximum over its batch days, and wherever that moves, the old version's fare
+    leaves its date and the new one's enters. A trip has at most one row a day by then,
+    even the one that gathers all rows without a Trip_ID.
+    """
+    day = _with_batch_day(standardized)
+    newest = (day.groupBy("Trip_ID", "Batch_Day").agg(F.max(_version_struct(standardized)).alias("v"))
+              .select("Trip_ID", "Batch_Day", F.struct(
+                  F.col("v.o0").alias("updated"), F.col("Batch_Day").alias("day"),
+                  trip_date("v.row.Trip_Start_Time").alias("date"),
+                  F.when(F.col("v.row.Trip_Status") == COMPLETED, money("v.row.Fare_Amount")).alias("fare")).alias("v")))
+    days = Window.partitionBy("Trip_ID").orderBy("Batch_Day")
+    states = newest.select("Batch_Day", F.max("v").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
+                           F.max("v").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    moves = (states.where(~F.col("now").eqNullSafe(F.col("before")))
+             .select("Batch_Day", F.explode(F.array(
+                 F.struct(F.col("now.date").alias("Trip_Date"), F.col("now.fare").alias("change")),
+                 F.struct(F.col("before.date").alias("Trip_Date"), (-F.col("before.fare")).alias("change")))).alias("m"))
+             .select("m.Trip_Date", "Batch_Day", "m.change").where("change <> 0"))
+    daily = moves.groupBy("Trip_Date", "Batch_Day").agg(F.sum("change").alias("change")).where("change <> 0")
+    # One row per date and batch day here.
+    revenue = F.sum("change").over(Window.partitionBy("Trip_Date").orderBy("Batch_Day"))
+    return daily.select("Trip_Date", "Batch_Day", round2(revenue).alias("Revenue"), round2("change").alias("Revenue_Change"))
+
+
 def stale_replays(standardized: DataFrame) -> DataFrame:
     """Versions delivered after a strictly newer version of the same trip had
     already arrived in a strictly earlier batch day."""
@@ -236,9 +264,9 @@ def idle_drivers(drivers: DataFrame, trips: DataFrame) -> DataFrame:
 
 # Candidate types, in the order a column is tried against them.
 INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "boolean", "string")
-_INT = r"^[+-]?\d+$"
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+_INT = r"^[+-]?\d+\z"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def csv_schema_drift(text_rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -8,7 +8,9 @@ from ridefold.plans.reference_sql import (
     RIDERS_CLEAN_SQL,
     STANDARDIZED_SQL,
     TRIP_TIE_COLUMNS,
+    VERSION_ORDER,
     latest_trips_sql,
+    money,
     round2,
 )
 
@@ -141,7 +143,21 @@ SELECT Driver_ID, Driver_Name, Is_Available,
 FROM dc WHERE NOT EXISTS (SELECT 1 FROM tc WHERE tc.Driver_ID IS NOT DISTINCT FROM dc.Driver_ID
                           AND tc.Trip_Status = 'COMPLETED')"""
 
+# The current trips after every batch day, each from all versions up to it.
+REVENUE_RESTATEMENTS_SQL = f"""WITH std AS ({STANDARDIZED_SQL}),
+v AS (SELECT *, {BATCH_DAY} AS d FROM std),
+days AS (SELECT DISTINCT d AS Batch_Day FROM v),
+tc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Batch_Day, Trip_ID ORDER BY {VERSION_ORDER}) AS rn
+                      FROM days JOIN v ON d <= Batch_Day) WHERE rn = 1),
+r AS (SELECT CAST(Trip_Start_Time AS DATE) AS Trip_Date, Batch_Day,
+             coalesce(sum({money('Fare_Amount')}) FILTER (WHERE Trip_Status = 'COMPLETED'), 0) AS s FROM tc GROUP BY ALL),
+grid AS (SELECT t.Trip_Date, days.Batch_Day, coalesce(s, 0) AS s FROM (SELECT DISTINCT Trip_Date FROM r) t CROSS JOIN days
+         LEFT JOIN r ON r.Trip_Date IS NOT DISTINCT FROM t.Trip_Date AND r.Batch_Day = days.Batch_Day),
+steps AS (SELECT *, s - coalesce(lag(s) OVER (PARTITION BY Trip_Date ORDER BY Batch_Day), 0) AS change FROM grid)
+SELECT Trip_Date, Batch_Day, {round2('s')} AS Revenue, {round2('change')} AS Revenue_Change FROM steps WHERE change <> 0"""
+
 FEED_SQL = {
+    "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
     "version_history_stats": VERSION_HISTORY_STATS_SQL,
     "trip_status_transitions": TRIP_STATUS_TRANSITIONS_SQL,
     "stale_replays": STALE_REPLAYS_SQL,

@@ -32,12 +32,14 @@ from ridefold.plans.incremental import (
     date_in,
     read_trips_raw,
 )
-from ridefold.schemas import DRIVERS_FILE, DRIVERS_RAW, REPORT_NAMES, RIDERS_FILE, RIDERS_RAW
+from ridefold.schemas import DRIVERS_FILE, DRIVERS_RAW, REPORT_NAMES, RIDERS_FILE, RIDERS_RAW, TRIP_FILE
+from ridefold.session import checkpoint_root
 from ridefold.sources.csv_files import (
     discover_trip_files,
     list_files,
-    read_csv,
     read_trip_files,
+    readable,
+    unreadable,
     with_lineage,
 )
 from ridefold.sources.tables import LayerTables
@@ -47,6 +49,8 @@ SILVER_TABLES = ("riders_clean", "drivers_clean", "trips_clean")
 GOLD_TABLES = ("trips_enriched", *REPORT_NAMES)
 LAYER_TABLES = {"bronze": BRONZE_TABLES, "silver": SILVER_TABLES, "gold": GOLD_TABLES}
 
+UNREADABLE = "unreadable_records"
+
 # Called with layer and table after each finished write.
 WriteHook = Callable[[str, str], None]
 
@@ -76,10 +80,24 @@ def table_catalog(tables: LayerTables) -> DataFrame:
 
 # --- bronze ---------------------------------------------------------------
 
+def keep_unreadable(tables: LayerTables, names: list[str], paths: list[str], schema: T.StructType) -> None:
+    """Put the records of these files that don't fit ``schema`` aside in
+    ``bronze.unreadable_records``, in the place of those that the files had before."""
+    checkpoint_root(tables.spark)
+    rows = unreadable(tables.spark, paths, schema)
+    found = {r["File_Name"] for r in rows.select("File_Name").distinct().collect()}  # at most one row per file
+    tables.create("bronze", UNREADABLE, rows.schema, partition_by="File_Name")
+    gone = (set(names) - found) & tables.partitions("bronze", UNREADABLE)
+    if found or gone:
+        tables.replace_partitions(rows, "bronze", UNREADABLE, emptied=gone)
+
+
 def ingest_snapshot(tables: LayerTables, input_dir: str, file_name: str, table: str, schema: T.StructType,
                     run_date: dt.date, after_write: WriteHook = _ignore) -> DataFrame:
     """Load one snapshot CSV into a bronze table, replacing it, with lineage.
 
+    Unreadable records are kept aside (``keep_unreadable``).
+
     If the same file (same size and modification time) was already loaded for
     the same run date, the table holds exactly its rows and is left untouched.
     """
@@ -89,7 +107,8 @@ def ingest_snapshot(tables: LayerTables, input_dir: str, file_name: str, table:
     _, path, length, mtime = listed[0]
     signature = f"{file_name} {length} {mtime} {run_date}"
     if tables.built_from("bronze", table) != signature:
-        tables.replace(with_lineage(read_csv(tables.spark, path, schema), run_date, file_name), "bronze", table, signature)
+        keep_unreadable(tables, [file_name], [path], schema)
+        tables.replace(with_lineage(readable(tables.spark, path, schema), run_date, file_name), "bronze", table, signature)
         after_write("bronze", table)
     return tables.read("bronze", table)
 
@@ -98,12 +117,14 @@ def ingest_trip_files(tables: LayerTables, input_dir: str, run_date: dt.date,
                       after_write: WriteHook = _ignore) -> DataFrame:
     """Add every daily trip file that bronze does not hold yet.
 
-    The table is stored by file name, so a second run finds nothing new.
+    The table is stored by file name, so a second run finds nothing new. Unreadable
+    records are kept aside first, so a run that stops in between does both again.
     """
     loaded = tables.partitions("bronze", "trips_raw")
-    new = [path for _, name, path in discover_trip_files(tables.spark, input_dir.rstrip("/")) if name not in loaded]
+    new = {name: path for _, name, path in discover_trip_files(tables.spark, input_dir.rstrip("/")) if name not in loaded}
     if new:
-        append_trip_files(tables, read_trip_files(tables.spark, new, run_date))
+        keep_unreadable(tables, list(new), list(new.values()), TRIP_FILE)
+        append_trip_files(tables, read_trip_files(tables.spark, list(new.values()), run_date))
         after_write("bronze", "trips_raw")
     return read_trips_raw(tables)
 

@@ -92,7 +92,7 @@ FROM trip_versions
 
 BATCH_DAY = r"TRY_CAST(regexp_extract(File_Name, '^trips_day_(\d+)_[^/]*\.csv$', 1) AS INTEGER)"
 
-_VERSION_ORDER = ("Last_Updated DESC NULLS LAST, " + BATCH_DAY + " DESC NULLS LAST, "
+VERSION_ORDER = ("Last_Updated DESC NULLS LAST, " + BATCH_DAY + " DESC NULLS LAST, "
                   + ", ".join(f"{c} DESC NULLS LAST" for c in TRIP_TIE_COLUMNS))
 
 
@@ -100,7 +100,7 @@ def latest_trips_sql(source: str) -> str:
     """Newest version per Trip_ID of the standardized rows in ``source``."""
     return f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY Trip_ID ORDER BY {_VERSION_ORDER}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY Trip_ID ORDER BY {VERSION_ORDER}) AS rn
   FROM {source}) WHERE rn = 1
 """
 

@@ -25,7 +25,7 @@ TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 # Daily trip files are named trips_day_<arrival day>_<feed>.csv.
-TRIP_FILE_PATTERN = r"^trips_day_(\d+)_[^/]*\.csv$"
+TRIP_FILE_PATTERN = r"^trips_day_(\d+)_[^/]*\.csv(?!\n)$"
 TRIP_FILE_GLOB = "trips_day_*.csv"
 RIDERS_FILE = "riders_full.csv"
 DRIVERS_FILE = "drivers_full.csv"
