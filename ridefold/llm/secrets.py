@@ -5,9 +5,10 @@ hexadecimal keys. Beyond them, every long run of key characters is a candidate:
 a window slides over it, and the Shannon entropy of the window's characters is
 kept up by adjusting the counts of the character that leaves and the one that
 enters. A candidate is a secret if its highest entropy reaches the threshold of
-its character class, unless it matches an allow-list of harmless forms.
+its character class, unless it matches an allow-list of harmless forms or reads like a
+file name or path.
 
-Null texts count as empty. Positions count code points, ends are exclusive.
+Null texts count as empty. Repeated rows give repeated results. Positions count code points, ends are exclusive.
 """
 
 from __future__ import annotations
@@ -27,12 +28,13 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-
 WINDOW = 20
 #: Character classes of candidates with the least entropy (bits a character) of a secret.
 CLASSES = ((r"^[0-9A-Fa-f-]+$", 3.2), (r"^[A-Z0-9_-]+$|^[a-z0-9_-]+$", 3.6), (r"", 3.7))
-#: Universally unique ids, numbered words such as file names and paths, and declared examples.
+#: Universally unique ids and declared examples.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$",
-    r"^([A-Z]?[a-z]*|[A-Z]*|[0-9]*)([-_/=+]+([A-Z]?[a-z]*|[A-Z]*|[0-9]*))*$",
     r"(?i)example|sample|placeholder|changeme",
 )
+#: File names, paths and the like: nothing but words and numbers between separators.
+SEPARATORS, NAME_PART = r"[-_/=+]+", r"^([A-Z]?[a-z]*|[A-Z]*|[0-9]*)$"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -51,32 +53,48 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), grown["spans"]).otherwise(empty)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits a character, of any ``window`` characters in a row."""
-    size = F.char_length(text)
+    """The highest Shannon entropy, in bits a character, of any ``window`` (60 at most)
+    characters in a row of an ASCII text.
+
+    A string holds how often each character is in the window, at the place of its code.
+    Every step changes the counts of the character that leaves and the one that enters.
+    """
+    zero = 64  # a count is written as the character with this code plus the count
     weight = lambda c: F.when(c > 1, c * F.log2(c)).otherwise(0.0)
-    count = lambda part, sign: (F.char_length(part) - F.char_length(F.replace(part, sign, F.lit("")))).cast("double")
-    change = lambda part, sign: weight(count(part, sign) + 1) - weight(count(part, sign))
 
-    def slide(state: Column, i: Column) -> Column:
-        inside = F.substring(text, F.greatest(F.lit(1), i - window + 1), F.least(i - 1, F.lit(window - 1)))
-        leaving = F.when(i > window, F.substring(text, i - window, F.lit(1))).otherwise("")
-        total = (state["total"] - F.when(i > window, change(inside, leaving)).otherwise(0.0)
-                 + change(inside, F.substring(text, i, F.lit(1))))
-        entropy = F.log2(F.lit(float(window))) - total / window
-        return F.struct(total.alias("total"),
-                        F.when(i >= window, F.greatest(state["best"], entropy)).otherwise(0.0).alias("best"))
+    def changed(state: Column, sign: Column, by: int) -> Column:
+        code = F.ascii(sign)
+        return _let(F.ascii(F.substring(state["counts"], code, F.lit(1))) - zero, lambda c: F.struct(
+            F.overlay(state["counts"], F.char(c + zero + by), code, F.lit(1)).alias("counts"),
+            (state["total"] + weight(c + by) - weight(c)).alias("total"), state["best"].alias("best")))
+
+    def slide(signs: Column) -> Callable[[Column, Column], Column]:
+        def step(state: Column, i: Column) -> Column:
+            left = F.when(i >= window, changed(state, F.get(signs, i - window), -1)).otherwise(state)
+            entered = _let(left, lambda s: changed(s, F.get(signs, i), 1))
+            return _let(entered, lambda s: F.struct(
+                s["counts"].alias("counts"), s["total"].alias("total"),
+                F.when(i >= window - 1, F.greatest(s["best"], F.log2(F.lit(float(window))) - s["total"] / window))
+                .otherwise(0.0).alias("best")))
+        return step
 
-    steps = F.when(size > 0, F.sequence(F.lit(1), size)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(steps, F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best")), slide,
-                       lambda s: s["best"])
+    start = F.struct(F.lit(chr(zero) * 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    walked = _let(F.split(text, ""), lambda signs: F.aggregate(
+        F.sequence(F.lit(0), F.size(signs) - 1), start, slide(signs), lambda s: s["best"]))
+    return F.when(F.char_length(text) >= window, walked).otherwise(0.0)
 
 
 def _is_random(hit: Column, allowed: tuple[str, ...]) -> Column:
     least = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         least = F.when(hit.rlike(pattern), F.lit(bits)).otherwise(least)
-    suppressed = F.lit(False)
+    suppressed = F.forall(F.split(hit, SEPARATORS), lambda part: part.rlike(NAME_PART))
     for pattern in allowed:
         suppressed = suppressed | hit.rlike(pattern)
     return F.when(suppressed, False).otherwise(highest_entropy(hit) >= least)
