@@ -10,7 +10,7 @@ lengths. As every tier is a power of two as well, no sequence needs padding.
 Each task packs the documents it reads, so packing needs no shuffle. Steps of
 equally many tokens group sequences of one task, longest first.
 
-Null and empty texts are documents of one end token.
+Null and empty texts are documents of one end token. Repeated rows are packed each.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ridefold.llm.byte_pairs import WORD_PATTERN, read_ranks
 
 TIERS = (128, 256, 512, 1024)
+SPECIAL = "<|endoftext|>"  # its id follows those of the rank file
 Piece = tuple[int, int, int]  # length, document, start
 
 
@@ -79,7 +80,9 @@ def _in_powers_of_two(window: list[Piece]) -> list[list[Piece]]:
 
 def packed_documents(docs: DataFrame, ranks_path: str, end_token: int = 0, tiers: tuple[int, ...] = TIERS,
                      step_tokens: int = 65_536, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per piece of a document: ``key``, ``start`` (the document's tokens before
+    """Documents packed into sequences; ``SPECIAL`` in a text is encoded as its own token.
+
+    One row per piece of a document: ``key``, ``start`` (the document's tokens before
     it), ``length``, ``token_ids`` (little-endian unsigned 32-bit numbers), ``doc_tokens``,
     ``sequence_id``, ``offset`` in the sequence, ``sequence_length`` and ``step_id``."""
     if sorted(tiers) != list(tiers) or any(t & (t - 1) for t in tiers):
@@ -91,12 +94,12 @@ def packed_documents(docs: DataFrame, ranks_path: str, end_token: int = 0, tiers
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN.replace(r"\p{White_Space}", r"\s")
                                      .replace(r"\P{White_Space}", r"\S"),
-                                     mergeable_ranks=ranks.value, special_tokens={})
+                                     mergeable_ranks=ranks.value, special_tokens={SPECIAL: len(ranks.value)})
         end = np.array([end_token], dtype="<u4")
         first_id = TaskContext.get().partitionId() << 40
         sequences = tokens_before = 0
         for batch in batches:
-            ids = [np.append(encoding.encode_to_numpy(t or "", disallowed_special=()), end).astype("<u4")
+            ids = [np.append(encoding.encode_to_numpy(t or "", allowed_special="all"), end).astype("<u4")
                    for t in batch.column(1).to_pylist()]
             rows, parts = [], []
             for window in sorted(pack([len(x) for x in ids], tiers), key=lambda w: -sum(p[0] for p in w)):
