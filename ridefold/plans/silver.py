@@ -1,7 +1,7 @@
 """Silver stage: clean dimensions, standardized trip versions, current trips.
 
 All functions are pure ``DataFrame -> DataFrame`` transformations; persisting
-them is the job of ``ridefold.plans.pipeline``.
+them is the job of ``ridefold.plans.layers``.
 """
 
 from __future__ import annotations
