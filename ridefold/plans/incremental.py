@@ -30,6 +30,7 @@ from ridefold.operators import latest_per_key
 from ridefold.plans import reports, silver
 from ridefold.schemas import TRIP_VERSIONS, TRIPS_CLEAN
 from ridefold.session import checkpoint_root
+from ridefold.sources.erased import without_erased_riders
 from ridefold.sources.tables import LayerTables
 
 TRIP_COLUMNS = TRIPS_CLEAN.fieldNames()
@@ -133,9 +134,9 @@ class CurrentTrips:
 
 def append_trip_files(tables: LayerTables, rows: DataFrame) -> None:
     """Add whole daily files to ``bronze.trips_raw``, which is stored by file name:
-    a file that comes again replaces itself."""
+    a file that comes again replaces itself. Erased riders stay erased."""
     tables.create("bronze", "trips_raw", TRIPS_RAW, partition_by="File_Name")
-    tables.replace_partitions(rows, "bronze", "trips_raw")
+    tables.replace_partitions(without_erased_riders(tables, rows), "bronze", "trips_raw")
 
 
 def read_trips_raw(tables: LayerTables) -> DataFrame:

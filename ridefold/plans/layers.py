@@ -42,6 +42,7 @@ from ridefold.sources.csv_files import (
     unreadable,
     with_lineage,
 )
+from ridefold.sources.erased import without_erased_profiles, without_erased_records, without_erased_riders
 from ridefold.sources.tables import LayerTables
 
 BRONZE_TABLES = ("riders_raw", "drivers_raw", "trips_raw")
@@ -84,7 +85,7 @@ def keep_unreadable(tables: LayerTables, names: list[str], paths: list[str], sch
     """Put the records of these files that don't fit ``schema`` aside in
     ``bronze.unreadable_records``, in the place of those that the files had before."""
     checkpoint_root(tables.spark)
-    rows = unreadable(tables.spark, paths, schema)
+    rows = without_erased_records(tables, unreadable(tables.spark, paths, schema), schema)
     found = {r["File_Name"] for r in rows.select("File_Name").distinct().collect()}  # at most one row per file
     tables.create("bronze", UNREADABLE, rows.schema, partition_by="File_Name")
     gone = (set(names) - found) & tables.partitions("bronze", UNREADABLE)
@@ -96,7 +97,7 @@ def ingest_snapshot(tables: LayerTables, input_dir: str, file_name: str, table:
                     run_date: dt.date, after_write: WriteHook = _ignore) -> DataFrame:
     """Load one snapshot CSV into a bronze table, replacing it, with lineage.
 
-    Unreadable records are kept aside (``keep_unreadable``).
+    Unreadable records are kept aside (``keep_unreadable``). Erased riders stay out.
 
     If the same file (same size and modification time) was already loaded for
     the same run date, the table holds exactly its rows and is left untouched.
@@ -108,7 +109,10 @@ def ingest_snapshot(tables: LayerTables, input_dir: str, file_name: str, table:
     signature = f"{file_name} {length} {mtime} {run_date}"
     if tables.built_from("bronze", table) != signature:
         keep_unreadable(tables, [file_name], [path], schema)
-        tables.replace(with_lineage(readable(tables.spark, path, schema), run_date, file_name), "bronze", table, signature)
+        rows = with_lineage(readable(tables.spark, path, schema), run_date, file_name)
+        if "Rider_ID" in rows.columns:
+            rows = without_erased_profiles(tables, rows)
+        tables.replace(rows, "bronze", table, signature)
         after_write("bronze", table)
     return tables.read("bronze", table)
 
@@ -270,7 +274,7 @@ def replace_trip_files(tables: LayerTables, names: list[str], rows: DataFrame) -
     """
     named = F.col("File_Name").isin(names)
     bronze = read_trips_raw(tables)
-    rows = rows.checkpoint()
+    rows = without_erased_riders(tables, rows).checkpoint()
     keys = bronze.where(named).select("Trip_ID").union(rows.select("Trip_ID")).distinct().checkpoint()
     versions = bronze.where(~named).unionByName(rows)
     changes = CurrentTrips(tables).rebuild(keys, silver.trips_standardized(versions))
