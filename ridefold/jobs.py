@@ -8,14 +8,28 @@ prunes columns and pushes filters all the way down to the Parquet readers.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridefold.functions import batch_day
-from ridefold.plans import analytics, approx, feed, gold, incremental, kept_reports, layers, model, reports, silver
-from ridefold.session import new_run_dir, pin_utc
+from ridefold.plans import (
+    analytics,
+    approx,
+    behaviour,
+    feed,
+    forecast,
+    gold,
+    incremental,
+    kept_reports,
+    layers,
+    model,
+    reports,
+    silver,
+)
+from ridefold.session import checkpoint_root, new_run_dir, pin_utc
 from ridefold.sources.raw import read_drivers, read_riders, read_trip_versions
 from ridefold.sources.tables import LayerTables
 
@@ -142,6 +156,25 @@ approx_fare_percentiles_by_city = _wide_job(approx.approx_fare_percentiles_by_ci
 approx_heavy_riders = _wide_job(approx.approx_heavy_riders)
 
 
+driver_cancellation_outliers = _wide_job(behaviour.driver_cancellation_outliers)
+
+
+def rider_value_segments(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2026, 7, 10)) -> DataFrame:
+    """Riders banded by completed spend and trips over the four weeks up to ``run_date``."""
+    return behaviour.rider_value_segments(riders_clean(spark, data_dir), trips_clean(spark, data_dir), run_date)
+
+
+def payment_switch_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the trip after a cancelled one is paid by another method."""
+    return behaviour.payment_switch_after_cancellation(trips_clean(spark, data_dir))
+
+
+def city_demand_forecast(spark: SparkSession, data_dir: str, last_day: dt.date = dt.date(2026, 6, 21)) -> DataFrame:
+    """Trips per city and hour of the week after ``last_day``, forecast from the days up to it."""
+    checkpoint_root(spark)
+    return forecast.forecast_demand(hourly_city_demand(spark, data_dir), last_day)
+
+
 # --- change-log and dimension audits -----------------------------------
 
 def version_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:

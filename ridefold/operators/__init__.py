@@ -10,6 +10,7 @@ from ridefold.operators.aggregates import (
     rank_within,
     with_share_of_total,
 )
+from ridefold.operators.bands import band_of
 from ridefold.operators.intervals import count_overlaps
 from ridefold.operators.joins import left_join_dimension
 from ridefold.operators.versions import (
@@ -19,6 +20,7 @@ from ridefold.operators.versions import (
 )
 
 __all__ = [
+    "band_of",
     "count_overlaps",
     "first_ranked",
     "latest_per_key",

@@ -6,7 +6,7 @@ have no entry because their results are fixed only up to an error bound.
 
 from __future__ import annotations
 
-from ridefold.plans.reference_sql import mean2, money, over_wide, pct, pct_money, ratio_half_up, round2
+from ridefold.plans.reference_sql import mean2, money, over_wide, pct, pct_money, ratio_half_up, round2, standard_city
 
 _FARE = money("Fare_Amount")
 _DONE = "Trip_Status = 'COMPLETED'"
@@ -151,7 +151,36 @@ FROM ok a JOIN ok b ON a.Driver_ID = b.Driver_ID AND a.Trip_ID <> b.Trip_ID
 GROUP BY ALL""", f"""ok AS (SELECT * FROM wide WHERE {_DONE} AND Trip_ID IS NOT NULL AND Driver_ID IS NOT NULL
   AND Trip_End_Time > Trip_Start_Time)""")
 
+RIDER_VALUE_SEGMENTS_SQL = over_wide(f"""
+SELECT Rider_ID, Rider_Name, n AS Completed_Trips, {round2('s')} AS Completed_Spend,
+  CAST(1 + 4 * (rank() OVER (ORDER BY n) - 1) // count(*) OVER () AS INTEGER) AS Frequency_Band,
+  CAST(1 + 4 * (rank() OVER (ORDER BY s) - 1) // count(*) OVER () AS INTEGER) AS Spend_Band
+FROM (SELECT r.Rider_ID, r.Rider_Name, count(t.Trip_ID) AS n, COALESCE(sum({_FARE}), 0) AS s
+      FROM rc r LEFT JOIN tc t ON r.Rider_ID = t.Rider_ID AND t.Trip_ID IS NOT NULL AND {_DONE}
+        AND CAST(Trip_Start_Time AS DATE) BETWEEN DATE '2026-06-13' AND DATE '2026-07-10'
+      WHERE r.Rider_ID IS NOT NULL GROUP BY r.Rider_ID, r.Rider_Name)""")
+
+PAYMENT_SWITCH_AFTER_CANCELLATION_SQL = over_wide(f"""
+SELECT Payment_Method, count(*) AS Followed_Cancellations, count(*) FILTER (WHERE following <> Payment_Method) AS Switched,
+  {pct("count(*) FILTER (WHERE following <> Payment_Method)", "count(*)")} AS Switch_Rate_Pct
+FROM (SELECT Payment_Method, Trip_Status,
+             lead(Payment_Method) OVER (PARTITION BY Rider_ID ORDER BY Trip_Start_Time, Trip_ID) AS following
+      FROM tc WHERE Trip_ID IS NOT NULL AND Rider_ID IS NOT NULL AND Trip_Start_Time IS NOT NULL)
+WHERE {_CANC} AND Payment_Method IS NOT NULL AND following IS NOT NULL GROUP BY Payment_Method""")
+
+DRIVER_CANCELLATION_OUTLIERS_SQL = over_wide(f"""
+SELECT Driver_ID, Driver_Name, City, n AS Trips, c AS Cancelled_Trips, {pct('c', 'n')} AS Cancellation_Rate_Pct,
+  {pct('city_c', 'city_n')} AS City_Rate_Pct
+FROM (SELECT *, sum(n) OVER (PARTITION BY City) AS city_n, sum(c) OVER (PARTITION BY City) AS city_c
+      FROM (SELECT Driver_ID, Driver_Name, {standard_city('Driver_City')} AS City, count(*) AS n,
+                   count(*) FILTER (WHERE {_CANC}) AS c
+            FROM wide WHERE Trip_ID IS NOT NULL AND Driver_City IS NOT NULL GROUP BY ALL))
+WHERE c > 0 AND 2 * c * city_n >= 3 * city_c * n""")
+
 ANALYTICS_SQL = {
+    "rider_value_segments": RIDER_VALUE_SEGMENTS_SQL,
+    "payment_switch_after_cancellation": PAYMENT_SWITCH_AFTER_CANCELLATION_SQL,
+    "driver_cancellation_outliers": DRIVER_CANCELLATION_OUTLIERS_SQL,
     "driver_trip_overlaps": DRIVER_TRIP_OVERLAPS_SQL,
     "payment_revenue_share": PAYMENT_REVENUE_SHARE_SQL,
     "city_top_payment_method": CITY_TOP_PAYMENT_METHOD_SQL,

@@ -19,7 +19,7 @@ def _ts(c: str) -> str:
             f"THEN TRY_CAST(replace({c}, 'T', ' ') AS TIMESTAMP) END")
 
 
-def _city(c: str) -> str:
+def standard_city(c: str) -> str:
     whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in CITY_ALIASES.items())
     return f"COALESCE(CASE {c} {whens} END, {c})"
 
@@ -77,8 +77,8 @@ TRIP_TIE_COLUMNS = ["Rider_ID", "Driver_ID", "Pickup_City", "Drop_City", "Trip_S
 
 STANDARDIZED_SQL = f"""
 SELECT Trip_ID, Rider_ID, Driver_ID,
-  {_city('Pickup_City')} AS Pickup_City,
-  {_city('Drop_City')} AS Drop_City,
+  {standard_city('Pickup_City')} AS Pickup_City,
+  {standard_city('Drop_City')} AS Drop_City,
   {_ts('Trip_Start_Time')} AS Trip_Start_Time,
   {_ts('Trip_End_Time')} AS Trip_End_Time,
   COALESCE(Distance_KM, 0.0) AS Distance_KM,
