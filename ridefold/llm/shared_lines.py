@@ -8,8 +8,8 @@ pairs grow with the text and not with the square of a passage's popularity, and
 still every shared run has a pair. A pair is aligned by patience diff: lines that
 both documents have exactly once anchor the alignment, and blocks grow from
 them. Aligned blocks with enough words are deleted from the later document.
-Runs that patience diff can't anchor, because a passage has moved or repeats its
-own lines, are found by their hash and deleted as well.
+A passage that has moved, or that repeats its own lines, finds no anchor there. It is
+aligned again, run by run, with the place where the earlier document has the same run.
 
 Lines are compared without surrounding white space. Null texts have no lines.
 Rows that repeat a key count as copies of one document and lose the same lines.
@@ -86,7 +86,8 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 def copied_lines(earlier: np.ndarray, later: np.ndarray, words: np.ndarray, runs: np.ndarray,
-                 starts: np.ndarray, ends: np.ndarray, earlier_runs: np.ndarray, min_words: int) -> np.ndarray:
+                 starts: np.ndarray, ends: np.ndarray, earlier_runs: np.ndarray, earlier_starts: np.ndarray,
+                 min_words: int) -> np.ndarray:
     """Positions of the lines of ``later`` in blocks of ``min_words`` that ``earlier`` has too."""
     gone = np.zeros(len(later), dtype=bool)
     block: list[int] = []
@@ -98,8 +99,13 @@ def copied_lines(earlier: np.ndarray, later: np.ndarray, words: np.ndarray, runs
             block = []
         block.append(j)
         last = i, j
+    places = dict(zip(earlier_runs.tolist(), earlier_starts.tolist()))
     for k in np.flatnonzero(np.isin(runs, earlier_runs)):
-        gone[starts[k]:ends[k]] = True
+        start, end = starts[k], ends[k]
+        if not gone[start:end].all():
+            place = places[int(runs[k])]
+            again = patience_matches(earlier[place:place + end - start].tolist(), later[start:end].tolist())
+            gone[[start + j for _, j in again]] = True
     return np.flatnonzero(gone)
 
 
@@ -135,21 +141,28 @@ def copied_line_numbers(docs: DataFrame, min_words: int = 20, text: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [[np.asarray(x.values) for x in batch.column(i)] for i in range(1, 8)]
+            cells = [[np.asarray(x.values) for x in batch.column(i)] for i in range(1, 9)]
             found = [copied_lines(*row, min_words) for row in zip(*cells)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))],
                                              names=[key, "copied"])
 
-    earlier = lines.select(F.col("doc").alias("first"), F.col("hashes").alias("before"), F.col("runs").alias("had"))
+    earlier = lines.select(F.col("doc").alias("first"), F.col("hashes").alias("before"), F.col("runs").alias("had"),
+                           F.col("starts").alias("had_at"))
     aligned = (pairs.join(lines, "doc").join(earlier, "first")
-               .select("doc", "before", "hashes", "words", "runs", "starts", "ends", "had")
+               .select("doc", "before", "hashes", "words", "runs", "starts", "ends", "had", "had_at")
                .mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, copied array<long>"))
     return (aligned.groupBy(key).agg(F.array_distinct(F.flatten(F.collect_list("copied"))).alias("copied"))
             .where(F.size("copied") > 0))
 
 
 def without_copied_lines(docs: DataFrame, min_words: int = 20, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``docs`` without the lines that an earlier document has, and ``n_copied_lines``."""
+    """``docs`` without the lines that an earlier document has, and how many these were.
+
+    The number is the last column, ``n_copied_lines``, with underscores behind it if ``docs`` has that name.
+    """
+    number = "n_copied_lines"
+    while number.lower() in map(str.lower, docs.columns):
+        number += "_"
     found = copied_line_numbers(docs, min_words, text, key).select(
         F.col(key).alias("_key"), F.col("copied").alias("_copied"))
     lines = F.split(F.col(text), "\n")
@@ -160,4 +173,4 @@ def without_copied_lines(docs: DataFrame, min_words: int = 20, text: str = "text
     return joined.select(
         *(F.when(F.col("_copied").isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else F.col(f"`{c}`")
           for c in docs.columns),
-        F.coalesce(F.size("_copied"), F.lit(0)).alias("n_copied_lines"))
+        F.coalesce(F.size("_copied"), F.lit(0)).alias(number))
