@@ -53,6 +53,13 @@ def riders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.riders_clean(read_riders(spark, data_dir))
 
 
+def rider_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each rider's profile, stored as ``silver.rider_profile_history``."""
+    tables = new_tables(spark, "history")
+    tables.replace(silver.rider_profile_history(read_riders(spark, data_dir)), "silver", "rider_profile_history")
+    return tables.read("silver", "rider_profile_history")
+
+
 def drivers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current, cleaned row per driver."""
     pin_utc(spark)
@@ -169,6 +176,16 @@ def payment_switch_after_cancellation(spark: SparkSession, data_dir: str) -> Dat
     return behaviour.payment_switch_after_cancellation(trips_clean(spark, data_dir))
 
 
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working shifts of every driver, divided by rests of eight hours."""
+    return behaviour.driver_shifts(trips_clean(spark, data_dir))
+
+
+def fare_entry_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed trips whose fare is far from that of equally long trips."""
+    return behaviour.fare_entry_errors(trips_clean(spark, data_dir))
+
+
 def city_demand_forecast(spark: SparkSession, data_dir: str, last_day: dt.date = dt.date(2026, 6, 21)) -> DataFrame:
     """Trips per city and hour of the week after ``last_day``, forecast from the days up to it."""
     checkpoint_root(spark)

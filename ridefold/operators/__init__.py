@@ -11,7 +11,7 @@ from ridefold.operators.aggregates import (
     with_share_of_total,
 )
 from ridefold.operators.bands import band_of
-from ridefold.operators.intervals import count_overlaps
+from ridefold.operators.intervals import count_overlaps, with_running_max
 from ridefold.operators.joins import left_join_dimension
 from ridefold.operators.versions import (
     latest_per_key,
@@ -29,5 +29,6 @@ __all__ = [
     "rank_within",
     "upsert_guarded",
     "upsert_unconditional",
+    "with_running_max",
     "with_share_of_total",
 ]

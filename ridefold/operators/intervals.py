@@ -1,8 +1,9 @@
-"""Overlap counts of time intervals, without listing overlapping pairs."""
+"""Overlaps and running maxima of time intervals, in slices of time, so that an entity
+with a large share of all rows takes many tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,3 +32,21 @@ def count_overlaps(intervals: DataFrame, entity: str, start: str, end: str, name
     # What an interval's end sees started, less what its start sees ended, less itself.
     part = F.when(started == 0, F.col("s") + F.col("s_before")).otherwise(-F.col("e") - F.col("e_before"))
     return counted.groupBy("row").agg((F.sum(part) - 1).alias(name)).select("row.*", name)
+
+
+def with_running_max(rows: DataFrame, entity: str, at: str, order: list[str], value: Column, name: str,
+                     itself: bool = False) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of an entity's rows before each one, or up to it with ``itself``.
+
+    Rows follow one another by the timestamp ``at``, then by ``order``. The maximum runs over one day
+    of an entity at a time and takes that of all its earlier days from daily maxima.
+    """
+    rows = rows.withColumns({"_day": F.to_date(at), "_value": value})
+    before = Window.partitionBy(entity).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = rows.groupBy(entity, "_day").agg(F.max("_value").alias("_max"))
+    daily = daily.select(entity, "_day", F.max("_max").over(before).alias("_earlier"))
+    so_far = (Window.partitionBy(entity, "_day").orderBy(at, *order)
+              .rowsBetween(Window.unboundedPreceding, 0 if itself else -1))
+    return (rows.withColumn("_same_day", F.max("_value").over(so_far)).join(daily, [entity, "_day"])
+            .withColumn(name, F.greatest("_earlier", "_same_day"))
+            .drop("_day", "_value", "_earlier", "_same_day"))

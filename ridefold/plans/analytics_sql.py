@@ -6,7 +6,7 @@ have no entry because their results are fixed only up to an error bound.
 
 from __future__ import annotations
 
-from ridefold.plans.reference_sql import mean2, money, over_wide, pct, pct_money, ratio_half_up, round2, standard_city
+from ridefold.plans.reference_sql import RIDERS_CLEAN_SQL, mean2, money, over_wide, pct, pct_money, ratio_half_up, round2, standard_city
 
 _FARE = money("Fare_Amount")
 _DONE = "Trip_Status = 'COMPLETED'"
@@ -177,7 +177,36 @@ FROM (SELECT *, sum(n) OVER (PARTITION BY City) AS city_n, sum(c) OVER (PARTITIO
             FROM wide WHERE Trip_ID IS NOT NULL AND Driver_City IS NOT NULL GROUP BY ALL))
 WHERE c > 0 AND 2 * c * city_n >= 3 * city_c * n""")
 
+DRIVER_SHIFTS_SQL = over_wide(f"""
+SELECT Driver_ID, min(s) AS Shift_Start, max(e) AS Shift_End, count(*) AS Trips,
+  {ratio_half_up("sum(greatest(epoch_us(e) - epoch_us(greatest(s, busy)), 0))", "60000000")} AS Driving_Minutes
+FROM (SELECT *, count(*) FILTER (WHERE busy IS NULL OR s >= busy + INTERVAL 8 HOUR)
+               OVER (PARTITION BY Driver_ID ORDER BY s, Trip_ID) AS shift
+      FROM (SELECT Driver_ID, Trip_ID, Trip_Start_Time AS s, Trip_End_Time AS e, max(Trip_End_Time) OVER (
+              PARTITION BY Driver_ID ORDER BY Trip_Start_Time, Trip_ID ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy
+            FROM tc WHERE {_DONE} AND Trip_ID IS NOT NULL AND Driver_ID IS NOT NULL AND Trip_End_Time > Trip_Start_Time))
+GROUP BY Driver_ID, shift""")
+
+FARE_ENTRY_ERRORS_SQL = over_wide(f"""
+SELECT Trip_ID, CAST(Trip_Start_Time AS DATE) AS Trip_Date, Driver_ID, Distance_KM, Fare_Amount, {round2('m')} AS Typical_Fare
+FROM (SELECT *, (quantile_disc(f, 0.5) OVER km - quantile_disc(-f, 0.5) OVER km) / 2 AS m
+      FROM (SELECT *, {_FARE} AS f FROM tc WHERE {_DONE} AND Trip_ID IS NOT NULL AND isfinite(Distance_KM)
+              AND Distance_KM > 0 AND isfinite(Fare_Amount) AND Fare_Amount <> 0)
+      WINDOW km AS (PARTITION BY floor(Distance_KM)))
+WHERE f > 5 * m OR 5 * f < m""")
+
+RIDER_PROFILE_HISTORY_SQL = f"""
+WITH versions AS ({RIDERS_CLEAN_SQL.replace("PARTITION BY Rider_ID", "PARTITION BY Rider_ID, Last_Updated")}),
+compared AS (SELECT *, lag(p) OVER (PARTITION BY Rider_ID ORDER BY Last_Updated NULLS FIRST) AS before
+             FROM (SELECT *, row(Rider_Name, City, Rating, Is_Active, Signup_Date) AS p FROM versions WHERE Rider_ID IS NOT NULL))
+SELECT Rider_ID, Rider_Name, City, Rating, Is_Active, Signup_Date, Last_Updated AS Valid_From,
+  lead(Last_Updated) OVER w AS Valid_To, row_number() OVER w = count(*) OVER (PARTITION BY Rider_ID) AS Is_Current
+FROM compared WHERE before IS DISTINCT FROM p WINDOW w AS (PARTITION BY Rider_ID ORDER BY Last_Updated NULLS FIRST)"""
+
 ANALYTICS_SQL = {
+    "driver_shifts": DRIVER_SHIFTS_SQL,
+    "fare_entry_errors": FARE_ENTRY_ERRORS_SQL,
+    "rider_profile_history": RIDER_PROFILE_HISTORY_SQL,
     "rider_value_segments": RIDER_VALUE_SEGMENTS_SQL,
     "payment_switch_after_cancellation": PAYMENT_SWITCH_AFTER_CANCELLATION_SQL,
     "driver_cancellation_outliers": DRIVER_CANCELLATION_OUTLIERS_SQL,

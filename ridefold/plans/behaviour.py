@@ -1,5 +1,5 @@
 """How riders and drivers behave over their trips: value segments, payment after a
-cancellation, and drivers who cancel unusually often."""
+cancellation, drivers who cancel unusually often, working shifts, and mistyped fares."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridefold.functions import exact_sum, pct, round2, standardize_city, trip_date
-from ridefold.operators import band_of
+from ridefold.functions import exact_sum, money, pct, ratio2, round2, standardize_city, trip_date
+from ridefold.operators import band_of, with_running_max
 from ridefold.schemas import CANCELLED, COMPLETED
 from ridefold.session import checkpoint_root
 
@@ -66,3 +66,39 @@ def driver_cancellation_outliers(wide: DataFrame) -> DataFrame:
             .select("Driver_ID", "Driver_Name", "City", "Trips", "Cancelled_Trips",
                     pct("Cancelled_Trips", "Trips").alias("Cancellation_Rate_Pct"),
                     pct("cancelled", "all").alias("City_Rate_Pct")))
+
+
+def driver_shifts(trips: DataFrame, rest_hours: int = 8) -> DataFrame:
+    """Working shifts of every driver: stretches of completed trips between rests of at least
+    ``rest_hours`` without any trip. Time shared by overlapping trips is driven once."""
+    start, end, before = F.col("Trip_Start_Time"), F.col("Trip_End_Time"), F.col("busy_until")
+    trips = (trips.where((F.col("Trip_Status") == COMPLETED) & F.col("Trip_ID").isNotNull()
+                         & F.col("Driver_ID").isNotNull() & (end > start))
+             .select("Driver_ID", "Trip_ID", "Trip_Start_Time", "Trip_End_Time"))
+    running = lambda rows, value, name, itself: with_running_max(
+        rows, "Driver_ID", "Trip_Start_Time", ["Trip_ID"], value, name, itself)
+    trips = running(trips, end, "busy_until", False)
+    rested = before.isNull() | (start >= before + F.make_dt_interval(hours=F.lit(rest_hours)))
+    trips = running(trips, F.when(rested, start), "Shift_Start", True)
+    added = F.greatest(F.unix_micros(end) - F.unix_micros(F.greatest(start, before)), F.lit(0))
+    return (trips.groupBy("Driver_ID", "Shift_Start")
+            .agg(F.max("Trip_End_Time").alias("Shift_End"), F.count(F.lit(1)).alias("Trips"),
+                 ratio2(F.sum(added.cast("decimal(20,0)")), F.lit(60_000_000)).alias("Driving_Minutes")))
+
+
+def fare_entry_errors(trips: DataFrame, times: int = 5) -> DataFrame:
+    """Completed trips whose fare is over ``times`` the median fare of trips of as many whole
+    kilometres, or under that part of it. Fares and distances that are no finite number take no part.
+
+    Equal fares are counted before they meet, so a median takes memory for a distance's
+    different fares, not for its trips.
+    """
+    fare = money("Fare_Amount")
+    trips = (trips.where((F.col("Trip_Status") == COMPLETED) & F.col("Trip_ID").isNotNull()
+                         & (money("Distance_KM") > 0) & (fare != 0))
+             .withColumn("km", F.floor("Distance_KM")))
+    typical = (trips.groupBy("km", "Fare_Amount").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("km").agg(F.percentile("Fare_Amount", 0.5, F.col("n")).cast("decimal(28,7)").alias("typical")))
+    return (trips.join(typical, "km").where((fare > times * F.col("typical")) | (times * fare < F.col("typical")))
+            .select("Trip_ID", trip_date("Trip_Start_Time").alias("Trip_Date"), "Driver_ID", "Distance_KM", "Fare_Amount",
+                    round2("typical").alias("Typical_Fare")))

@@ -6,7 +6,7 @@ them is the job of ``ridefold.plans.layers``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridefold.functions import (
@@ -20,27 +20,46 @@ from ridefold.functions import (
 from ridefold.operators import latest_per_key, upsert_guarded, upsert_unconditional
 
 
-def _clean_dimension(raw: DataFrame, key: str, rating: str, flag: str) -> DataFrame:
+def _clean_dimension(raw: DataFrame, keys: list[str], rating: str, flag: str) -> DataFrame:
     # Newest Last_Updated wins (NULL lowest); equal times fall to the row that
     # is greatest in the remaining raw columns, so the pick is deterministic.
-    current = latest_per_key(raw, [key], [F.col("Last_Updated")])
+    current = latest_per_key(raw, keys, [F.col("Last_Updated")])
     return current.withColumns({
         rating: F.coalesce(F.col(rating), F.lit(0.0)),
         flag: parse_flag(flag),
     })
 
 
+RIDER_COLUMNS = ["Rider_ID", "Rider_Name", "City", "Rating", "Is_Active", "Signup_Date", "Last_Updated"]
+
+
 def riders_clean(riders_raw: DataFrame) -> DataFrame:
     """One current row per Rider_ID, Rating NULL -> 0.0, Is_Active parsed."""
-    cols = ["Rider_ID", "Rider_Name", "City", "Rating", "Is_Active", "Signup_Date", "Last_Updated"]
-    return _clean_dimension(riders_raw.select(*cols), "Rider_ID", "Rating", "Is_Active")
+    return _clean_dimension(riders_raw.select(*RIDER_COLUMNS), ["Rider_ID"], "Rating", "Is_Active")
+
+
+def rider_profile_history(riders_raw: DataFrame) -> DataFrame:
+    """Every version of a rider's profile with the time it was valid, cleaned like ``riders_clean``.
+
+    A delivery that changes nothing in the profile is no new version. Of several rows with
+    the same time, the one that ``riders_clean`` would take counts.
+    """
+    profile = RIDER_COLUMNS[1:-1]
+    versions = _clean_dimension(riders_raw.select(*RIDER_COLUMNS).where(F.col("Rider_ID").isNotNull()),
+                                ["Rider_ID", "Last_Updated"], "Rating", "Is_Active")
+    in_time = Window.partitionBy("Rider_ID").orderBy(F.col("Last_Updated").asc_nulls_first())
+    return (versions.withColumn("before", F.lag(F.struct(*profile)).over(in_time))
+            .where(~F.col("before").eqNullSafe(F.struct(*profile)))
+            .select("Rider_ID", *profile, F.col("Last_Updated").alias("Valid_From"),
+                    F.lead("Last_Updated").over(in_time).alias("Valid_To"),
+                    F.lead(F.lit(False), 1, True).over(in_time).alias("Is_Current")))
 
 
 def drivers_clean(drivers_raw: DataFrame) -> DataFrame:
     """One current row per Driver_ID, Driver_Rating NULL -> 0.0, Is_Available parsed."""
     cols = ["Driver_ID", "Driver_Name", "City", "Driver_Rating", "Is_Available",
             "Joining_Date", "Last_Updated"]
-    return _clean_dimension(drivers_raw.select(*cols), "Driver_ID", "Driver_Rating", "Is_Available")
+    return _clean_dimension(drivers_raw.select(*cols), ["Driver_ID"], "Driver_Rating", "Is_Available")
 
 
 def rider_dedup_any_row(riders_raw: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from ridefold.plans.forecast import forecast_demand
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 
-@pytest.mark.parametrize("name", ["rider_value_segments", "payment_switch_after_cancellation", "driver_cancellation_outliers"])
+@pytest.mark.parametrize("name", ["rider_value_segments", "payment_switch_after_cancellation", "driver_cancellation_outliers",
+                                  "driver_shifts", "fare_entry_errors", "rider_profile_history"])
 def test_odd_rows_match_reference_sql(spark, odd_dir, duck_odd, name):
     assert_same_rows(spark_rows(getattr(jobs, name)(spark, odd_dir)), duck_rows(duck_odd, ANALYTICS_SQL[name]))
 
@@ -73,3 +74,29 @@ def test_forecast_uses_no_later_day_and_takes_short_histories(spark):
     assert len(found) == 168 and found[later[0][1], 8].Trips == 500
     assert all(r.Predicted_Trips == pytest.approx(10 if hour == 8 else 0) for (_, hour), r in found.items())
     assert forecast_demand(spark.createDataFrame(later, schema), last).isEmpty()
+
+
+def test_shifts_equal_a_walk_over_each_driver(spark):
+    rng, zero, hour = random.Random(8), dt.datetime(2026, 6, 1), dt.timedelta(hours=1)
+    rows = []
+    for i in range(400):  # most trips belong to one driver; some last for days, some touch or start together
+        start = zero + rng.randrange(4000) * hour
+        rows.append((i, 1 if i % 4 else 2, start, start + rng.choice([1, 2, 5, 8, 60]) * hour, "COMPLETED"))
+    want = set()
+    for driver in (1, 2):
+        shifts: list[list] = []
+        for _, _, start, end, _ in sorted((r for r in rows if r[1] == driver), key=lambda r: (r[2], r[0])):
+            if not shifts or start - shifts[-1][1] >= 8 * hour:
+                shifts.append([start, end, 0, set()])
+            last = shifts[-1]
+            last[1], last[2] = max(last[1], end), last[2] + 1
+            last[3] |= {start + k * hour for k in range((end - start) // hour)}
+        want |= {(driver, a, b, n, 60.0 * len(hours)) for a, b, n, hours in shifts}
+    frame = spark.createDataFrame(rows, "Trip_ID long, Driver_ID long, Trip_Start_Time timestamp, Trip_End_Time timestamp, Trip_Status string")
+    assert {tuple(r) for r in behaviour.driver_shifts(frame).collect()} == want
+
+
+def test_current_profiles_are_the_clean_riders(spark, sf001):
+    profile = ["Rider_ID", "Rider_Name", "City", "Rating", "Is_Active", "Signup_Date"]
+    current = jobs.rider_profile_history(spark, sf001).where("Is_Current").select(*profile)
+    assert_same_rows(spark_rows(current), spark_rows(jobs.riders_clean(spark, sf001).where("Rider_ID is not null").select(*profile)))
