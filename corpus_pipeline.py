@@ -29,7 +29,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of earlier ones; those with nothing left go."""
     left = shared_lines.without_copied_lines(docs)
-    return _with_text(docs, left.where((F.col("n_copied_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
+    return _with_text(docs, left.where((F.col(left.columns[-1]) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
