@@ -13,6 +13,7 @@ from ridefold.functions.numeric import (
     round2,
 )
 from ridefold.functions.text import (
+    conform,
     normalize_payment,
     normalize_status,
     parse_flag,
@@ -28,6 +29,7 @@ from ridefold.functions.time import (
 
 __all__ = [
     "batch_day",
+    "conform",
     "exact_mean",
     "exact_sum",
     "hour_of_day",

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections.abc import Mapping, Sequence
 from itertools import chain
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +44,26 @@ def normalize_payment(c: Column | str) -> Column:
     return F.initcap(F.trim(_col(c)))
 
 
+# Lower-case Latin letters with accents, and the letters without.
+_ACCENTED = [c for c in map(chr, range(0xC0, 0x1F00)) if unicodedata.normalize("NFD", c)[0] in ascii_lowercase]
+_PLAIN = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
+
+
+def letters_only(c: Column | str) -> Column:
+    """The letters of a text in lower case, Latin ones without accents."""
+    return F.translate(F.regexp_replace(F.lower(_col(c)), r"[^\p{L}]", ""), "".join(_ACCENTED), _PLAIN)
+
+
+def conform(c: Column | str, spellings: Mapping[str, Sequence[str]], compared: Column | None = None) -> Column:
+    """The name whose own or other spelling has the same letters as the text; other text and NULL stay.
+
+    ``compared`` is the part of the text to compare, by default all of it.
+    """
+    names = {re.sub("[^a-z]", "", s.lower()): name for name, others in spellings.items() for s in (name, *others)}
+    lookup = F.create_map(*[F.lit(x) for x in chain.from_iterable(names.items())])
+    return F.coalesce(F.try_element_at(lookup, letters_only(c if compared is None else compared)), _col(c))
+
+
 def parse_flag(c: Column | str) -> Column:
     """Boolean from flag text: true/t/yes/y/1 and false/f/no/n/0, any case,
     surrounding white space ignored; anything else (``maybe``, ``N/A``, empty,

@@ -26,6 +26,7 @@ from ridefold.plans import (
     kept_reports,
     layers,
     model,
+    payouts,
     reports,
     silver,
 )
@@ -82,6 +83,13 @@ def trips_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.trips_clean(_standardized(spark, data_dir))
 
 
+def trips_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current trips with one spelling per city, status and payment method, stored as ``silver.trips_conformed``."""
+    tables = new_tables(spark, "conformed")
+    tables.replace(silver.trips_conformed(trips_clean(spark, data_dir)), "silver", "trips_conformed")
+    return tables.read("silver", "trips_conformed")
+
+
 # --- gold ---------------------------------------------------------------
 
 def trips_enriched(spark: SparkSession, data_dir: str, trip_versions: DataFrame | None = None) -> DataFrame:
@@ -366,6 +374,11 @@ def reports_kept_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_reports.run_batches_with_reports(tables, read_trip_versions(spark, data_dir))
 
 
+def driver_weekly_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay drivers after every seventh batch day, and settle later changes with the next payout."""
+    return payouts.run_weekly_payouts(new_tables(spark, "payouts"), read_trip_versions(spark, data_dir))
+
+
 def out_of_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply daily batches newest first; the end state equals current trips."""
     tables, feed_rows = new_tables(spark, "reverse"), read_trip_versions(spark, data_dir)

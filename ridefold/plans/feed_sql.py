@@ -7,12 +7,14 @@ from ridefold.plans.reference_sql import (
     DRIVERS_CLEAN_SQL,
     RIDERS_CLEAN_SQL,
     STANDARDIZED_SQL,
+    TRIPS_CLEAN_SQL,
     TRIP_TIE_COLUMNS,
     VERSION_ORDER,
     latest_trips_sql,
     money,
     round2,
 )
+from ridefold.schemas import CITY_SPELLINGS, PAYMENT_SPELLINGS, STATUS_SPELLINGS
 
 _ALL = ["Trip_ID"] + TRIP_TIE_COLUMNS
 _ALL_LIST = ", ".join(_ALL)
@@ -156,7 +158,38 @@ grid AS (SELECT t.Trip_Date, days.Batch_Day, coalesce(s, 0) AS s FROM (SELECT DI
 steps AS (SELECT *, s - coalesce(lag(s) OVER (PARTITION BY Trip_Date ORDER BY Batch_Day), 0) AS change FROM grid)
 SELECT Trip_Date, Batch_Day, {round2('s')} AS Revenue, {round2('change')} AS Revenue_Change FROM steps WHERE change <> 0"""
 
+# Every payout day's trips are worked out anew from all batches up to it.
+DRIVER_WEEKLY_PAYOUTS_SQL = f"""WITH std AS ({STANDARDIZED_SQL}),
+v AS (SELECT *, {BATCH_DAY} AS d FROM std WHERE Trip_ID IS NOT NULL),
+days AS (SELECT CAST(unnest(range(7, (SELECT max({BATCH_DAY}) FROM std) + 7, 7)) AS INTEGER) AS p),
+tc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY p, Trip_ID ORDER BY {VERSION_ORDER}) AS rn
+                      FROM days JOIN v ON d <= p) WHERE rn = 1),
+owed AS (SELECT p, Driver_ID, Trip_ID, Fare_Amount AS f FROM tc WHERE Trip_Status = 'COMPLETED' AND Driver_ID IS NOT NULL),
+steps AS (SELECT Driver_ID, p, now.f AS f, before.f AS b
+          FROM owed now FULL JOIN (SELECT * REPLACE (p + 7 AS p) FROM owed) before USING (p, Driver_ID, Trip_ID)
+          WHERE p IN (SELECT p FROM days) AND now.f IS DISTINCT FROM before.f),
+sums AS (SELECT Driver_ID, p, coalesce(sum(coalesce({money('f')}, 0)) FILTER (WHERE b IS NULL), 0) AS n,
+                coalesce(sum(coalesce({money('f')}, 0) - coalesce({money('b')}, 0)) FILTER (WHERE b IS NOT NULL), 0) AS c
+         FROM steps GROUP BY ALL)
+SELECT Driver_ID, p AS Payout_Day, {round2('n')} AS New_Fares, {round2('c')} AS Corrections, {round2('n + c')} AS Payout FROM sums"""
+
+
+def _conformed(c: str, spellings: dict, compared: str) -> str:
+    letters = lambda text: f"regexp_replace(strip_accents(lower({text})), '[^\\p{{L}}]', '', 'g')"
+    whens = " ".join(f"WHEN {letters(compared)} IN ({', '.join(letters(repr(s)) for s in (name, *others))}) THEN '{name}'"
+                     for name, others in spellings.items())
+    return f"CASE {whens} ELSE {c} END AS {c}"
+
+
+TRIPS_CONFORMED_SQL = f"""SELECT * REPLACE (
+  {_conformed('Pickup_City', CITY_SPELLINGS, "string_split(Pickup_City, ',')[-1]")},
+  {_conformed('Drop_City', CITY_SPELLINGS, "string_split(Drop_City, ',')[-1]")},
+  {_conformed('Trip_Status', STATUS_SPELLINGS, 'Trip_Status')},
+  {_conformed('Payment_Method', PAYMENT_SPELLINGS, 'Payment_Method')}) FROM ({TRIPS_CLEAN_SQL})"""
+
 FEED_SQL = {
+    "driver_weekly_payouts": DRIVER_WEEKLY_PAYOUTS_SQL,
+    "trips_conformed": TRIPS_CONFORMED_SQL,
     "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
     "version_history_stats": VERSION_HISTORY_STATS_SQL,
     "trip_status_transitions": TRIP_STATUS_TRANSITIONS_SQL,

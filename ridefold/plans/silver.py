@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridefold.functions import (
     batch_day,
+    conform,
     normalize_payment,
     normalize_status,
     parse_flag,
@@ -18,6 +19,7 @@ from ridefold.functions import (
     standardize_city,
 )
 from ridefold.operators import latest_per_key, upsert_guarded, upsert_unconditional
+from ridefold.schemas import CITY_SPELLINGS, PAYMENT_SPELLINGS, STATUS_SPELLINGS
 
 
 def _clean_dimension(raw: DataFrame, keys: list[str], rating: str, flag: str) -> DataFrame:
@@ -124,6 +126,20 @@ def trips_clean(standardized: DataFrame, current: DataFrame | None = None) -> Da
     return upsert_guarded(current, standardized, ["Trip_ID"], trip_version_order())
 
 
+def trips_conformed(trips: DataFrame) -> DataFrame:
+    """Clean trips with one spelling for each known city, status and payment method.
+
+    Of a street address, only the part after the last comma is compared with the cities.
+    """
+    city = lambda c: conform(c, CITY_SPELLINGS, F.substring_index(c, ",", -1))
+    return trips.withColumns({
+        "Pickup_City": city("Pickup_City"),
+        "Drop_City": city("Drop_City"),
+        "Trip_Status": conform("Trip_Status", STATUS_SPELLINGS),
+        "Payment_Method": conform("Payment_Method", PAYMENT_SPELLINGS),
+    })
+
+
 def trips_merge_unconditional(current: DataFrame, standardized: DataFrame) -> DataFrame:
     """Update-all/insert-all merge: the batch's latest version per trip replaces
     the stored row even when the stored row is newer (stale replays win)."""

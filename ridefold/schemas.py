@@ -15,6 +15,29 @@ CITY_ALIASES = {
     "chennai": "Chennai",
 }
 
+# One name for each city, status and payment method, with its other spellings. Case,
+# accents and all characters but letters are ignored when text is compared with them.
+CITY_SPELLINGS = {
+    "Bangalore": ("Bengaluru", "BLR"),
+    "Delhi": ("New Delhi",),
+    "Mumbai": ("Bombay",),
+    "Hyderabad": ("HYD",),
+    "Chennai": (),
+    "Kolkata": ("Calcutta",),
+    "Pune": (),
+    "Jaipur": (),
+    "Kochi": ("Cochin",),
+    "Lucknow": (),
+}
+STATUS_SPELLINGS = {"COMPLETED": ("Complete",), "CANCELLED": ("Canceled",), "ONGOING": (), "REQUESTED": ()}
+PAYMENT_SPELLINGS = {
+    "UPI": (),
+    "Cash": (),
+    "Card": ("Credit Card", "Debit Card"),
+    "Wallet": ("E-Wallet",),
+    "Net Banking": (),
+}
+
 # Trip statuses the reports single out, after normalisation.
 COMPLETED = "COMPLETED"
 CANCELLED = "CANCELLED"

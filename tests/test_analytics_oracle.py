@@ -19,7 +19,8 @@ def test_matches_reference_sql(spark, sf001, duck001, name):
 
 
 @pytest.mark.parametrize("name", ["version_history_stats", "feed_quality_by_file", "dimension_duplicates",
-                                  "trip_changes_in_batch", "unknown_dimension_keys", "city_alias_audit"])
+                                  "trip_changes_in_batch", "unknown_dimension_keys", "city_alias_audit",
+                                  "driver_weekly_payouts", "trips_conformed"])
 def test_odd_rows_match_reference_sql(spark, odd_dir, duck_odd, name):
     actual = spark_rows(getattr(jobs, name)(spark, odd_dir))
     assert_same_rows(actual, duck_rows(duck_odd, CASES[name]))
