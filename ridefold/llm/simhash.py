@@ -5,10 +5,11 @@ hashes have it. Fingerprints that differ in few bits link their documents, and
 linked documents form one group.
 
 Two fingerprints that differ in at most three of 64 bits agree on two of five
-bit blocks, so only fingerprints that share a pair of blocks are compared. A
-block pair with very many fingerprints is replaced by the 56 choices of five
-out of eight smaller blocks, which such fingerprints also share; nothing is
-left out. Within a block, every fingerprint has a table of its distances to fixed
+bit blocks, so only fingerprints that share a pair of blocks are compared. Where
+very many do, their other bits are cut into six parts, of which close ones share
+three, and only those are compared. This is repeated until few bits are left, so
+that a block has at most a few thousand fingerprints and nothing is left out.
+Within a block, every fingerprint has a table of its distances to fixed
 reference fingerprints. By the triangle inequality, a pair whose tables differ
 by more than the limit anywhere is too far apart; the rest is verified.
 
@@ -19,6 +20,7 @@ returned with the group of their fingerprint, but never name a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -31,6 +33,8 @@ from ridefold.llm.components import connected_components
 from ridefold.llm.storage import stored
 
 BITS = 64
+# A block in which so few bits differ has at most 4,096 fingerprints.
+SMALLEST = 12
 
 
 def fingerprint(text: bytes, words_per_shingle: int, seed: int = 42) -> int:
@@ -67,18 +71,37 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 3, text: str = "text"
     return docs.select(key, F.col(text).cast("binary")).mapInArrow(run, f"`{key}` {kind}, fingerprint long")
 
 
-def _masks(blocks: int, same: int) -> list[int]:
-    """Masks of every choice of ``same`` out of ``blocks`` bit blocks, as signed longs."""
-    edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
-    parts = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    whole = (sum(c) for c in combinations(parts, same))
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in whole]
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def _by_block(prints: DataFrame, masks: list[int]) -> DataFrame:
-    """Each fingerprint once per mask, with the number of the mask and the bits under it."""
-    parts = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks))
-    return prints.select("fingerprint", "node", F.posexplode(parts).alias("mask", "bits"))
+def _masks(bits: list[int], blocks: int, same: int) -> list[int]:
+    """Masks of every choice of ``same`` out of ``blocks`` blocks of the given bits."""
+    edges = [round(i * len(bits) / blocks) for i in range(blocks + 1)]
+    parts = [sum(1 << b for b in bits[lo:hi]) for lo, hi in zip(edges, edges[1:])]
+    return [sum(c) for c in combinations(parts, same)]
+
+
+def first_masks() -> list[int]:
+    """Masks as signed longs; fingerprints up to three bits apart agree under one of them."""
+    return [_signed(m) for m in _masks(list(range(BITS)), 5, 2)]
+
+
+def finer_masks(mask: int) -> list[int]:
+    """``mask`` with half of the other bits added, in all ways that keep such fingerprints together."""
+    return [_signed(mask % (1 << BITS) | m) for m in _masks([b for b in range(BITS) if not mask >> b & 1], 6, 3)]
+
+
+def _under_masks(masked: DataFrame) -> DataFrame:
+    return masked.select("fingerprint", "node", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
+
+
+def _divided(blocks: DataFrame) -> DataFrame:
+    """Every block again as smaller blocks, by finer masks."""
+    masks = [r["mask"] for r in blocks.select("mask").distinct().collect()]  # a few hundred at most
+    finer = blocks.sparkSession.createDataFrame([(m, f) for m in masks for f in finer_masks(m)], "mask long, finer long")
+    return _under_masks(blocks.join(F.broadcast(finer), "mask")
+                        .select("fingerprint", "node", F.col("finer").alias("mask")).distinct())
 
 
 def pivots(count: int) -> np.ndarray:
@@ -152,6 +175,26 @@ def _links(blocks: DataFrame, max_distance: int, pivot_count: int) -> DataFrame:
             .select("fingerprint", "node", "mask", "bits").mapInArrow(run, "a long, b long"))
 
 
+def close_fingerprints(nodes: DataFrame, max_distance: int = 3, pivot_count: int = 16, large_block: int = 2000) -> DataFrame:
+    """Links (a, b) between nodes that connect all whose fingerprints are close.
+
+    ``nodes`` has a ``node`` for each distinct ``fingerprint``. Blocks with over ``large_block``
+    of them are divided while more than ``SMALLEST`` bits may differ in them.
+    """
+    masks = F.array(*(F.lit(m).cast("long") for m in first_masks()))
+    blocks = _under_masks(nodes.select("fingerprint", "node", F.explode(masks).alias("mask")))
+    links = []
+    while True:
+        crowded = stored(blocks.groupBy("mask", "bits").count()
+                         .where((F.col("count") > large_block) & (F.bit_count("mask") < BITS - SMALLEST))
+                         .select("mask", "bits"), "crowded-blocks")
+        links.append(stored(_links(blocks.join(crowded, ["mask", "bits"], "left_anti"), max_distance, pivot_count)
+                            .distinct(), "close-fingerprints"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, links)
+        blocks = stored(_divided(blocks.join(crowded, ["mask", "bits"], "left_semi")), "divided-blocks")
+
+
 def near_copies(docs: DataFrame, words_per_shingle: int = 3, max_distance: int = 3, pivot_count: int = 16,
                 large_block: int = 2000, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` (a long), ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
@@ -161,14 +204,7 @@ def near_copies(docs: DataFrame, words_per_shingle: int = 3, max_distance: int =
         raise ValueError("max_distance must lie between 0 and 3")
     prints = stored(fingerprints(docs, words_per_shingle, text, key), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min(key).cast("long").alias("node")), "nodes")
-    blocks = _by_block(nodes.where("node is not null"), _masks(5, 2))
-    large = stored(blocks.groupBy("mask", "bits").count().where(F.col("count") > large_block)
-                   .select("mask", "bits"), "large-blocks")
-    small = blocks.join(large, ["mask", "bits"], "left_anti")
-    crowded = blocks.join(large, ["mask", "bits"], "left_semi").select("fingerprint", "node").distinct()
-    links = stored(_links(small, max_distance, pivot_count)
-                   .union(_links(_by_block(crowded, _masks(8, 5)), max_distance, pivot_count)).distinct(),
-                   "close-fingerprints")
+    links = close_fingerprints(nodes.where("node is not null"), max_distance, pivot_count, large_block)
     groups = nodes.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "fingerprint").select(
