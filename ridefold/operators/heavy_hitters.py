@@ -64,14 +64,14 @@ def misra_gries(df: DataFrame, key: str, k: int = 1000) -> tuple[DataFrame, int]
 
     parts = df.select(key).mapInPandas(summarize, out_schema)
     merged = parts.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    # Both collects below are bounded: one row, and k + 1 rows.
-    total = merged.agg(F.sum("rows")).first()[0] or 0
-    top = (merged.where(F.col("key").isNotNull())
-           .orderBy(F.col("count").desc()).limit(k + 1).collect())
+    # The row with the total comes first, then the k + 1 largest counts.
+    found = merged.orderBy(F.col("key").isNull().desc(), F.col("count").desc()).limit(k + 2).collect()
+    total = sum(r["rows"] for r in found)
+    top = [r for r in found if r["key"] is not None][:k + 1]
     cut = top[k]["count"] if len(top) > k else 0
     rows = [(r["key"], int(r["count"] - cut)) for r in top[:k] if r["count"] - cut > 0]
     schema = T.StructType([T.StructField(key, key_type), T.StructField("Estimate", T.LongType())])
-    return df.sparkSession.createDataFrame(rows, schema), int(total)
+    return df.sparkSession.createDataFrame(rows, schema), total
 
 
 def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01, k: int = 1000) -> list:
