@@ -37,7 +37,8 @@ def _distinct_with_count(df: DataFrame) -> DataFrame:
 def version_history_stats(trip_versions: DataFrame) -> DataFrame:
     """Per trip: rows delivered, distinct versions, files, first and last
     batch day, and whether the (NULL -> 0.0) fare ever changed."""
-    distinct = _distinct_with_count(trip_versions.select(*TRIP_OUTPUT_COLUMNS))
+    # Dealt by trip once, the rows lie right for every step below.
+    distinct = _distinct_with_count(trip_versions.select(*TRIP_OUTPUT_COLUMNS).repartition("Trip_ID"))
     fare = F.coalesce(F.col("Fare_Amount"), F.lit(0.0))
     day = batch_day("File_Name")
     return distinct.groupBy("Trip_ID").agg(

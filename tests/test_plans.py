@@ -31,3 +31,7 @@ def test_core_jobs_have_no_python_evaluation(spark, sf0001):
 def test_current_trips_aggregate_is_combined_before_the_shuffle(spark, sf0001):
     plan = _plan(jobs.trips_clean(spark, sf0001))
     assert "partial_max" in plan
+
+
+def test_version_history_is_shuffled_once(spark, sf0001):
+    assert _plan(jobs.version_history_stats(spark, sf0001)).count("Exchange hashpartitioning") == 1
