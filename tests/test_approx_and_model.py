@@ -58,3 +58,13 @@ def test_fare_model_beats_distance_baseline(wide):
     mae_base = base.agg(F.avg(F.abs(F.col("Baseline_Fare") - F.col("Fare_Amount")))).first()[0]
     assert pred.count() == base.count() > 0
     assert mae < mae_base
+
+
+def test_addresses_are_no_categories_of_the_fare_model(spark):
+    # Addresses and cities made up for the test.
+    rows = spark.createDataFrame([(f"{i} Long Road, {city}", "Delhi", "Upi", "8") for i in range(50) for city in ("Delhi", "BLR")]
+                                 + [(f"Village {i}", None, "Cash", "9") for i in range(30)],
+                                 "Pickup_City string, Drop_City string, Payment_Method string, Hour string")
+    values = model.frequent_values(model._features(rows), most=12)
+    assert set(values["Pickup_Name"][:2]) == {"Delhi", "Bangalore"} and len(values["Pickup_Name"]) == 12
+    assert values["Drop_Name"] == ["Delhi", "?"] and values["Payment_Method"] == ["Upi", "Cash"]
