@@ -35,3 +35,13 @@ def test_current_trips_aggregate_is_combined_before_the_shuffle(spark, sf0001):
 
 def test_version_history_is_shuffled_once(spark, sf0001):
     assert _plan(jobs.version_history_stats(spark, sf0001)).count("Exchange hashpartitioning") == 1
+
+
+def test_tasks_read_small_parts_of_the_feed(spark, sf0001):
+    session = spark.newSession()
+    jobs.feed_quality_by_file(session, sf0001)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+    chosen = spark.newSession()
+    chosen.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    jobs.trips_clean(chosen, sf0001)
+    assert chosen.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
