@@ -139,3 +139,17 @@ def test_exported_reports_read_back_exactly(spark, sf0001):
         want = Counter(map(tuple, df.collect()))
         assert Counter(map(tuple, back.collect())) == want, name
         assert manifest[name] == sum(want.values())
+
+
+def test_first_trips_are_stored_without_a_copy(spark, sf0001, monkeypatch):
+    trips = incremental.CurrentTrips(jobs.new_tables(spark, "first"))
+    versions = jobs.trips_standardized(spark, sf0001)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(versions), "checkpoint", None)
+        changes = trips.apply(versions)
+    want = Counter(map(tuple, jobs.trips_clean(spark, sf0001).collect()))
+    assert Counter(map(tuple, trips.current().collect())) == want
+    assert (changes.inserted, changes.updated) == (sum(want.values()), 0)
+    assert changes.rows.where("old is null and new is not null").count() == changes.inserted
+    again = trips.apply(versions)
+    assert (again.inserted, again.updated, again.dates) == (0, 0, [])
