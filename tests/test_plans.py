@@ -7,6 +7,8 @@ import tempfile
 
 from ridefold import jobs
 from ridefold.plans import reports
+from ridefold.sources.erased import remember_erased, without_erased_riders
+from ridefold.sources.raw import read_trip_versions
 
 
 def _plan(df) -> str:
@@ -45,3 +47,10 @@ def test_tasks_read_small_parts_of_the_feed(spark, sf0001):
     chosen.conf.set("spark.sql.files.maxPartitionBytes", "8m")
     jobs.trips_clean(chosen, sf0001)
     assert chosen.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
+
+
+def test_whole_digests_of_riders_are_not_shuffled(spark, sf0001):
+    tables = jobs.new_tables(spark, "digests")
+    remember_erased(tables, spark.createDataFrame([(1,)], "Rider_ID long"))
+    plan = _plan(without_erased_riders(tables, read_trip_versions(spark, sf0001)))
+    assert "256) AS Rider_Digest" not in plan
