@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 
 from ridefold import jobs
-from ridefold.plans import reports
+from ridefold.plans import feed, reports
 from ridefold.sources.erased import remember_erased, without_erased_riders
 from ridefold.sources.raw import read_trip_versions
 
@@ -49,6 +49,18 @@ def test_tasks_read_small_parts_of_the_feed(spark, sf0001):
     assert chosen.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
 
 
+def test_shuffles_are_divided_by_the_size_of_the_feed(spark, sf0001, monkeypatch):
+    monkeypatch.setattr("ridefold.session.BYTES_PER_PART", 1000)  # so that this small feed counts as a large one
+    session = spark.newSession()
+    # Parts that Spark would otherwise join, as they are small.
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    copies = feed.feed_quality_by_file(read_trip_versions(session, sf0001))
+    parts = int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+    assert parts > 50 and f", {parts})" in _plan(copies)
+    assert jobs.trips_clean(session, sf0001).rdd.getNumPartitions() > 8
+
+
 def test_whole_digests_of_riders_are_not_shuffled(spark, sf0001):
     tables = jobs.new_tables(spark, "digests")
     remember_erased(tables, spark.createDataFrame([(1,)], "Rider_ID long"))
