@@ -3,6 +3,7 @@ core jobs run without Python evaluation."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from ridefold import jobs
@@ -59,6 +60,8 @@ def test_shuffles_are_divided_by_the_size_of_the_feed(spark, sf0001, monkeypatch
     parts = int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
     assert parts > 50 and f", {parts})" in _plan(copies)
     assert jobs.trips_clean(session, sf0001).rdd.getNumPartitions() > 8
+    for job in (jobs.trips_as_of_batch,):
+        assert re.search(rf"hashpartitioning\(Trip_ID#\d+L?, {parts}\)", _plan(job(session, sf0001))), job.__name__
 
 
 def test_whole_digests_of_riders_are_not_shuffled(spark, sf0001):
