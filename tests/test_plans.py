@@ -60,7 +60,7 @@ def test_shuffles_are_divided_by_the_size_of_the_feed(spark, sf0001, monkeypatch
     parts = int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
     assert parts > 50 and f", {parts})" in _plan(copies)
     assert jobs.trips_clean(session, sf0001).rdd.getNumPartitions() > 8
-    for job in (jobs.trips_as_of_batch, jobs.approx_fare_percentiles_by_city):
+    for job in (jobs.trips_as_of_batch, jobs.approx_fare_percentiles_by_city, jobs.late_data_report):
         assert re.search(rf"hashpartitioning\(Trip_ID#\d+L?, {parts}\)", _plan(job(session, sf0001))), job.__name__
 
 
